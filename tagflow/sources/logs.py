@@ -27,12 +27,25 @@ def read_log(spark: SparkSession, path: str, schema, streaming: bool = False,
     """Read a log from its start with a declared schema, in batch or continuously."""
     if streaming:
         reader = spark.readStream.schema(schema)
+        path = stream_path(path)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 
+def stream_path(path: str) -> str:
+    """A path a file stream can watch.
+
+    File streams watch a folder. A table given as a single file is turned into a glob that
+    matches only that file (its last character in brackets), so its folder is watched.
+    """
+    if any(ch in path for ch in "*?[{"):
+        return path
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def estab_log(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
     """The establishment log as landed, with ``seq`` and ``ts``."""
     return read_log(spark, table_path(data_dir, ESTAB_LOG_TABLE), ESTAB_LOG, streaming)
