@@ -17,8 +17,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from tagflow.operators.changes import DELETE, UPSERT
 from tagflow.plans.establishments import CHANGE_COLS
 from tagflow.sources.keyed_log import read_keyed_log
-from tagflow.sources.logs import ESTAB_LOG_TABLE, read_log, table_path, valid_estabs
-from tagflow.schemas import ESTAB_LOG
+from tagflow.functions.records import estab_valid
+from tagflow.schemas import ESTAB_COLS, ESTAB_LOG
+from tagflow.sources.logs import ESTAB_LOG_TABLE, read_log, table_path
 from tagflow.streaming.runner import run_dirs, run_until_done, start
 
 RECORD_FIELDS = ["CodEc", "tipoEC", "liberadoOperacao", "codGrupoEc"]
@@ -27,38 +28,51 @@ CHANGES_SCHEMA = ("seq long, op string, codGrupoEc long, id long, CodEc long, ti
                   "liberadoOperacao int")
 
 
-def _changes_for_key(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Changes caused by one id's new records; the state holds its last record."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
-    last = state.get if state.exists else None
-    if last is not None:
-        pdf = pdf[pdf["seq"] > last[0]]
-    if pdf.empty:
-        return
-    rows = pdf[["seq"] + RECORD_FIELDS].to_dict("records")
-    prev = dict(zip(["seq"] + RECORD_FIELDS, last)) if last is not None else None
-    out = []
-    for new in rows:
-        new_in = new["liberadoOperacao"] == 1
-        prev_in = prev is not None and prev["liberadoOperacao"] == 1
-        if prev_in and (not new_in or prev["codGrupoEc"] != new["codGrupoEc"]):
-            out.append((new["seq"], DELETE, prev["codGrupoEc"], key[0], prev["CodEc"],
-                        prev["tipoEC"], prev["liberadoOperacao"]))
-        if new_in:
-            out.append((new["seq"], UPSERT, new["codGrupoEc"], key[0], new["CodEc"],
-                        new["tipoEC"], new["liberadoOperacao"]))
-        prev = new
-    state.update(tuple(prev[c] for c in ["seq"] + RECORD_FIELDS))
-    if out:
-        yield pd.DataFrame(out, columns=CHANGE_COLS)
-
-
-def enabled_changes_stream(estab_stream: DataFrame) -> DataFrame:
-    """Streaming DataFrame of enabled-establishment changes (append only)."""
-    valid = valid_estabs(estab_stream)
+def changes_function(passthrough: tuple[str, ...] = ()):
+    """The per-id state function; ``passthrough`` columns of the new record ride along."""
+    cols = ["seq"] + RECORD_FIELDS
+
+    def changes_for_key(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        pdf = pdf.drop_duplicates("seq").sort_values("seq", kind="stable")
+        last = state.get if state.exists else None
+        if last is not None:
+            pdf = pdf[pdf["seq"] > last[0]]
+        if pdf.empty:
+            return
+        prev = dict(zip(cols, last)) if last is not None else None
+        out = []
+        for new in pdf[cols + list(passthrough)].to_dict("records"):
+            extra = tuple(new[c] for c in passthrough)
+            new_in = new["liberadoOperacao"] == 1
+            prev_in = prev is not None and prev["liberadoOperacao"] == 1
+            if prev_in and (not new_in or prev["codGrupoEc"] != new["codGrupoEc"]):
+                out.append((new["seq"], DELETE, prev["codGrupoEc"], key[0], prev["CodEc"],
+                            prev["tipoEC"], prev["liberadoOperacao"]) + extra)
+            if new_in:
+                out.append((new["seq"], UPSERT, new["codGrupoEc"], key[0], new["CodEc"],
+                            new["tipoEC"], new["liberadoOperacao"]) + extra)
+            prev = new
+        state.update(tuple(prev[c] for c in cols))
+        if out:
+            yield pd.DataFrame(out, columns=CHANGE_COLS + list(passthrough))
+
+    return changes_for_key
+
+
+def enabled_changes_stream(estab_stream: DataFrame, passthrough: tuple[str, ...] = (),
+                           passthrough_ddl: str = "") -> DataFrame:
+    """Streaming DataFrame of enabled-establishment changes (append only).
+
+    ``estab_stream`` holds valid or invalid records with ``seq`` and the record fields;
+    ``passthrough`` columns (declared by ``passthrough_ddl``) are copied from the record
+    that causes each change.
+    """
+    valid = estab_stream.where(estab_valid()).select("seq", *ESTAB_COLS, *passthrough)
+    out_schema = CHANGES_SCHEMA + (", " + passthrough_ddl if passthrough_ddl else "")
     return valid.groupBy("id").applyInPandasWithState(
-        _changes_for_key, CHANGES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        changes_function(passthrough), out_schema, STATE_SCHEMA, "append",
+        GroupStateTimeout.NoTimeout)
 
 
 def start_enabled_changes(estab_stream: DataFrame, out: str, checkpoint: str, once: bool = True):
