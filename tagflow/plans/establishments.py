@@ -248,3 +248,44 @@ def sql_stream_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SQL_STREAM_VIEW_SQL = "SELECT * FROM estab_log"
+
+
+# ---- merging a batch of changes into a maintained table -----------------------------------
+
+MERGED_COLS = ["id", "codGrupoEc", "seq", "CodEc", "tipoEC", "liberadoOperacao"]
+
+
+def enabled_as_of(log: DataFrame, cut: int) -> DataFrame:
+    """Establishments whose latest valid record with ``seq <= cut`` is enabled."""
+    return enabled_estabs(log.where(F.col("seq") <= cut))
+
+
+def changes_after(log: DataFrame, cut: int) -> DataFrame:
+    """Changes caused by records with ``seq > cut`` (each against its previous valid record)."""
+    return estab_changes(log).where(F.col("seq") > cut)
+
+
+def merge_enabled_changes_into(spark: SparkSession, table_root: str, changes: DataFrame) -> DataFrame:
+    """Merge a batch of changes into the enabled-establishment table kept at ``table_root``.
+
+    The table is a versioned snapshot: the merge commits a new version in place of the
+    current one (readers switch atomically). Upserts insert or replace by id and deletes
+    remove, so merging the same batch again gives the same table.
+    """
+    from tagflow.operators.changes import apply_changes
+    from tagflow.streaming.snapshots import VersionedTable
+
+    table = VersionedTable(table_root)
+    current_version = table.latest(spark)
+    schema = "id long, codGrupoEc long, seq long, CodEc long, tipoEC string, liberadoOperacao int"
+    current = table.read(spark, schema)
+    merged = apply_changes(current, changes.select(*CHANGE_COLS), "id").select(*MERGED_COLS)
+    table.commit(merged, 0 if current_version is None else current_version + 1)
+    return table.read(spark, schema)
+
+
+def create_enabled_table(spark: SparkSession, table_root: str, enabled: DataFrame) -> None:
+    """Start a maintained enabled-establishment table from a DataFrame of current records."""
+    from tagflow.streaming.snapshots import VersionedTable
+
+    VersionedTable(table_root).commit(enabled.select(*MERGED_COLS), 0)
