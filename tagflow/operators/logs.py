@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -32,23 +32,24 @@ def versions(log: DataFrame, key: str, order: str = "seq",
              start: str = "valid_from", end: str = "valid_to") -> DataFrame:
     """Validity range of every record: from its ``order`` to the next record's of the key.
 
-    The current record of a key has a null end. Ranges of one key chain with no gap.
+    The current record of a key has a null end. Ranges of one key chain with no gap. Keys
+    with very many records are split across tasks (see :mod:`tagflow.operators.ordered`).
     """
-    w = Window.partitionBy(key).orderBy(order)
-    return (distinct_records(log, key, order)
-            .withColumn(end, F.lead(order).over(w))
-            .withColumnRenamed(order, start))
+    from tagflow.operators.ordered import with_next_order
+
+    return with_next_order(log, key, order, end).withColumnRenamed(order, start)
 
 
 def with_previous(log: DataFrame, key: str, fields: list[str], order: str = "seq",
                   name: str = "prev") -> DataFrame:
     """Each distinct record with the previous record of its key as struct ``name``.
 
-    ``name`` is null for the first record of a key.
+    ``name`` is null for the first record of a key. Keys with very many records are split
+    across tasks (see :mod:`tagflow.operators.ordered`).
     """
-    w = Window.partitionBy(key).orderBy(order)
-    return (distinct_records(log, key, order)
-            .withColumn(name, F.lag(F.struct(*fields)).over(w)))
+    from tagflow.operators.ordered import with_previous as previous
+
+    return previous(log, key, fields, order, name)
 
 
 def collapse_repeats(log: DataFrame, key: str, fields: list[str], order: str = "seq") -> DataFrame:
