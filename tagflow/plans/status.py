@@ -26,7 +26,7 @@ from tagflow.plans.sql import (
     with_ctes,
 )
 from tagflow.schemas import STATUS_COLS, TAG_COLS
-from tagflow.sources.logs import estab_log, seq_bounds, tag_log, valid_estabs, valid_tags
+from tagflow.sources.logs import estab_log, tag_log, valid_estabs, valid_tags
 
 # Tag columns the status needs (validity is checked on all fields before pruning).
 STATUS_TAG_COLS = ["seq", "id", "tipoIdent", "dataAlteracao", "placa", "ativo",
@@ -119,15 +119,20 @@ def status_as_of(estabs_log: DataFrame, tags_log: DataFrame, buckets: int | None
     versions, only those near them.
     """
     estabs = valid_estabs(estabs_log)
-    lo, hi, n = seq_bounds(estabs.select("seq"))
+    # One pass over the (small) establishment log sizes the buckets.
+    stats = estabs.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+                       F.count(F.lit(1)).alias("n"),
+                       F.approx_count_distinct("id").alias("ids")).first()
+    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
     ranges = (versions(estabs, "id", "seq")
               .where(enabled())
               .select("codGrupoEc", "CodEc", "valid_from", "valid_to"))
     tags = valid_tags(tags_log).select(*STATUS_TAG_COLS).dropDuplicates(["seq"])
     if lo is None:
-        return tags.join(ranges, F.lit(False)).select("seq", *status_columns())
-    n_ids = estabs.select("id").distinct().count() if buckets is None else 1
-    nb = buckets or band_join_buckets(n, n_ids)
+        # No valid establishment record: no tag record has an enabled establishment.
+        return (tags.where(F.lit(False)).withColumn("CodEc", F.lit(None).cast("long"))
+                .select("seq", *status_columns()))
+    nb = buckets or band_join_buckets(n, stats["ids"])
     width = max(1, (hi - lo) // nb + 1)
     last = (hi - lo) // width + 1  # bucket that collects every tag record after the last version
 
