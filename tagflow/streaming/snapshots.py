@@ -58,3 +58,106 @@ class VersionedTable:
 def read_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
     """The current committed version of a snapshot table (for readers of a named view)."""
     return VersionedTable(root).read(spark, schema)
+
+
+class BucketedTable:
+    """A table kept as hash buckets, where a new version rewrites only the buckets it touches.
+
+    Rows carry a bucket number (``_bucket``); a version folder holds only the buckets written
+    by that version, and the version's manifest (written last, so it is the commit) maps every
+    non-empty bucket to the version folder holding its current rows. Reading a version reads
+    exactly the folders its manifest lists, so unchanged buckets are shared with earlier
+    versions instead of being copied, and the cost of a micro-batch follows what it changed.
+    """
+
+    BUCKET = "_bucket"
+
+    def __init__(self, root: str, buckets: int):
+        self.root = root.rstrip("/")
+        self.buckets = buckets
+
+    # -- storage helpers --------------------------------------------------------------------
+    def _fs(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.root}/_manifests/{version:012d}.json"
+
+    def _bucket_path(self, version: int, bucket: int) -> str:
+        return f"{self.root}/v={version:012d}/{self.BUCKET}={bucket}"
+
+    # -- versions ---------------------------------------------------------------------------
+    def versions(self, spark: SparkSession) -> list[int]:
+        fs, p = self._fs(spark, f"{self.root}/_manifests")
+        if not fs.exists(p):
+            return []
+        return sorted(int(st.getPath().getName().split(".")[0]) for st in fs.listStatus(p))
+
+    def manifest(self, spark: SparkSession, before: int | None = None) -> dict[int, int]:
+        """``{bucket: version}`` of the newest committed version (below ``before``)."""
+        import json
+
+        vs = [v for v in self.versions(spark) if before is None or v < before]
+        if not vs:
+            return {}
+        fs, p = self._fs(spark, self._manifest_path(vs[-1]))
+        stream = fs.open(p)
+        try:
+            data = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        doc = json.loads(data)
+        # An existing table keeps the bucket count it was created with.
+        self.buckets = int(doc["buckets"])
+        return {int(b): int(v) for b, v in doc["map"].items()}
+
+    def read(self, spark: SparkSession, schema, before: int | None = None,
+             buckets: list[int] | None = None) -> DataFrame:
+        """Rows of the newest committed version (only the given buckets when listed)."""
+        m = self.manifest(spark, before)
+        wanted = m if buckets is None else {b: m[b] for b in buckets if b in m}
+        if not wanted:
+            return spark.createDataFrame([], schema)
+        paths = [self._bucket_path(v, b) for b, v in sorted(wanted.items())]
+        return spark.read.schema(schema).parquet(*paths)
+
+    def commit(self, rows: DataFrame, version: int, touched: list[int],
+               base: dict[int, int]) -> dict[int, int]:
+        """Write the new rows of the ``touched`` buckets as ``version`` and commit it.
+
+        ``rows`` must hold every current row of the touched buckets (and no other bucket),
+        with the ``_bucket`` column; ``base`` is the manifest the rows were derived from.
+        """
+        import json
+
+        spark = rows.sparkSession
+        out = f"{self.root}/v={version:012d}"
+        (rows.repartition(self.BUCKET).write.mode("overwrite")
+         .partitionBy(self.BUCKET).parquet(out))
+        written = set()
+        fs, p = self._fs(spark, out)
+        if fs.exists(p):
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if name.startswith(f"{self.BUCKET}="):
+                    written.add(int(name.split("=", 1)[1]))
+        new = {b: v for b, v in base.items() if b not in set(touched)}
+        new.update({b: version for b in written})
+        doc = json.dumps({"buckets": self.buckets, "map": {str(b): v for b, v in sorted(new.items())}})
+        fs, mp = self._fs(spark, self._manifest_path(version))
+        stream = fs.create(mp, True)
+        try:
+            stream.write(bytearray(doc.encode("utf-8")))
+        finally:
+            stream.close()
+        return new
+
+
+def bucket_of(cols, buckets: int):
+    """Bucket number of a row from the given key columns (stable across runs)."""
+    from pyspark.sql import functions as F
+
+    return F.pmod(F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols]),
+                  F.lit(buckets)).cast("int")

@@ -104,18 +104,18 @@ def test_running_aggregates_resume(spark, landing, data_root, tmp_path, kind):
         from tagflow.sources.logs import valid_tags
         run_twice(spark, landing, ["tag"], lambda: tables.start_latest(
             valid_tags(landing.stream(spark, "tag", TAG_LOG)), I.TABLE_COLS, out, ck))
-        got = VersionedTable(out).read(spark, "seq long, id long, tipoIdent string, dataAlteracao string, "
+        got = tables.read_table(spark, out, "seq long, id long, tipoIdent string, dataAlteracao string, "
                                        "placa string, ativo boolean, bloqueioTemp boolean, "
                                        "bloqueioSaldo boolean, codGrupoEc long")
         want = I.latest_identifier(spark, d)
     elif kind == "count":
         run_twice(spark, landing, ["estab"], lambda: tables.start_count(
             landing.stream(spark, "estab", ESTAB_LOG), out, ck))
-        got, want = VersionedTable(out).read(spark, tables.COUNT_SCHEMA), E.count_by_key(spark, d)
+        got, want = tables.read_table(spark, out, tables.COUNT_SCHEMA), E.count_by_key(spark, d)
     elif kind == "by_offset":
         run_twice(spark, landing, ["estab"], lambda: tables.start_latest_by_offset(
             landing.stream(spark, "estab", ESTAB_LOG), out, ck))
-        got = VersionedTable(out).read(spark, tables.LATEST_BY_OFFSET_SCHEMA)
+        got = tables.read_table(spark, out, tables.LATEST_BY_OFFSET_SCHEMA)
         want = E.latest_by_offset_table(spark, d)
     else:
         run_twice(spark, landing, ["estab"], lambda: tables.start_group_history(
@@ -142,7 +142,8 @@ def test_maintained_status_and_updates_resume(spark, landing, data_root, tmp_pat
     final = joins.read_view(spark, root, joins.STATUS_STORED).select(*STATUS_COLS)
     want = bag(S.identifier_status(spark, d).collect())
     assert bag(final.collect()) == want
-    assert len(VersionedTable(f"{root}/view").committed(spark)) >= SLICES
+    from tagflow.streaming.snapshots import BucketedTable
+    assert len(BucketedTable(f"{root}/view", 4).versions(spark)) >= SLICES
     # Replaying the net updates in batch order rebuilds the final table.
     counts = {}
     for r in spark.read.parquet(f"{root}/updates").orderBy("batch").collect():
