@@ -183,13 +183,45 @@ def status_at(estabs_log: DataFrame, tags_log: DataFrame, cut: int) -> DataFrame
     return status_of(estabs_log.where(F.col("seq") <= cut), tags_log.where(F.col("seq") <= cut))
 
 
+def _states(log: DataFrame, cols: list[str], cut: int) -> DataFrame:
+    """Per id, its latest record at the cut (``b``) and now (``a``), in one aggregation."""
+    row = F.struct(*[F.col(c) for c in cols])
+    return log.groupBy("id").agg(
+        F.max_by(row, F.when(F.col("seq") <= cut, F.col("seq"))).alias("b"),
+        F.max_by(row, F.col("seq")).alias("a"))
+
+
 def status_changes_between(estabs_log: DataFrame, tags_log: DataFrame, cut: int) -> DataFrame:
-    """Status rows whose number of copies differs between the cut and now, with both counts."""
-    before = (status_at(estabs_log, tags_log, cut)
-              .groupBy(*STATUS_COLS).agg(F.count(F.lit(1)).alias("before")))
-    after = (status_of(estabs_log, tags_log)
-             .groupBy(*STATUS_COLS).agg(F.count(F.lit(1)).alias("after")))
-    both = before.join(after, STATUS_COLS, "full_outer")
+    """Status rows whose number of copies differs between the cut and now, with both counts.
+
+    Each log is reduced once to every id's record at the cut and now. Only tags whose record
+    changed and groups whose enabled establishments changed can have different rows, so
+    only that scope is joined on either side; everything else is equal by construction.
+    """
+    e_cols = ["seq", "CodEc", "liberadoOperacao", "codGrupoEc"]
+    t_cols = ["seq", "tipoIdent", "dataAlteracao", "placa", "ativo", "bloqueioSaldo", "codGrupoEc"]
+    e = _states(valid_estabs(estabs_log), e_cols, cut)
+    t = _states(valid_tags(tags_log), t_cols, cut)
+    e_changed = e.where(~F.col("b").eqNullSafe(F.col("a")))
+    enabled_in = (lambda side: F.col(f"{side}.liberadoOperacao") == 1)
+    groups = (e_changed.where(enabled_in("b")).select(F.col("b.codGrupoEc").alias("codGrupoEc"))
+              .unionByName(e_changed.where(enabled_in("a"))
+                           .select(F.col("a.codGrupoEc").alias("codGrupoEc")))
+              .distinct())
+    t_changed = t.where(~F.col("b").eqNullSafe(F.col("a"))).select("id")
+
+    def side_rows(side: str, name: str) -> DataFrame:
+        tags = (t.where(F.col(side).isNotNull())
+                .select("id", *[F.col(f"{side}.{c}").alias(c) for c in t_cols[1:]]))
+        scoped = (tags.join(groups.withColumn("_g", F.lit(True)), "codGrupoEc", "left")
+                  .join(t_changed.withColumn("_t", F.lit(True)), "id", "left")
+                  .where(F.col("_g").isNotNull() | F.col("_t").isNotNull()))
+        estabs = (e.where(F.col(side).isNotNull() & enabled_in(side))
+                  .select(F.col(f"{side}.codGrupoEc").alias("codGrupoEc"),
+                          F.col(f"{side}.CodEc").alias("CodEc")))
+        return status_rows(scoped, estabs).groupBy(*STATUS_COLS).agg(F.count(F.lit(1)).alias(name))
+
+    both = side_rows("b", "before").join(side_rows("a", "after"), STATUS_COLS, "full_outer")
     return (both.select(*STATUS_COLS,
                         F.coalesce("before", F.lit(0)).alias("before"),
                         F.coalesce("after", F.lit(0)).alias("after"))

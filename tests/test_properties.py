@@ -179,3 +179,18 @@ def test_status_at_cut(spark, tmp_path_factory, data, cut):
     d = write(spark, tmp_path_factory.mktemp("s"), estabs, tags)
     got = S.status_at(estab_log(spark, d), tag_log(spark, d), cut).collect()
     assert sorted(map(tuple, got)) == brute_status(estabs, tags, cut)
+
+
+@SETTINGS
+@given(logs(), st.integers(0, 600))
+def test_status_changes_match_brute_force(spark, tmp_path_factory, data, cut):
+    from collections import Counter
+
+    from tagflow.sources.logs import estab_log, tag_log
+
+    estabs, tags = data
+    d = write(spark, tmp_path_factory.mktemp("d"), estabs, tags)
+    got = S.status_changes_between(estab_log(spark, d), tag_log(spark, d), cut).collect()
+    before, after = Counter(brute_status(estabs, tags, cut)), Counter(brute_status(estabs, tags))
+    expected = sorted(k + (before[k], after[k]) for k in set(before) | set(after) if before[k] != after[k])
+    assert sorted(map(tuple, got)) == expected
