@@ -23,13 +23,17 @@ DEFAULT_PER_TASK = 2_000_000
 # Hot keys that may be split in one job; with the default per-task budget this covers logs
 # of up to 2e11 records where every hot key sits just above the budget.
 MAX_HOT_KEYS = 100_000
+# The per-bucket carry table is broadcast only up to this many rows (buckets of hot keys);
+# beyond it the carry is joined by a shuffle.
+MAX_BROADCAST_BUCKETS = 1_000_000
 
 
 def hot_keys(log: DataFrame, key: str, order: str = "seq", per_task: int = DEFAULT_PER_TASK,
              max_hot: int = MAX_HOT_KEYS) -> DataFrame | None:
     """Keys with more than ``per_task`` records, with their bucket width; None when none.
 
-    Columns: ``key, _lo, _w`` (first order value and bucket width).
+    Columns: ``key, _lo, _w, _nb`` (first order value, bucket width, bucket count). The
+    table holds at most ``max_hot`` rows (checked), so it may be broadcast.
     """
     stats = (log.groupBy(key)
              .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
@@ -44,16 +48,23 @@ def hot_keys(log: DataFrame, key: str, order: str = "seq", per_task: int = DEFAU
     for r in rows:
         buckets = -(-r["_n"] // per_task)
         width = max(1, (r["_hi"] - r["_lo"]) // buckets + 1)
-        out.append((r[key], r["_lo"], width))
+        out.append((r[key], r["_lo"], width, buckets))
     key_type = log.schema[key].dataType
     schema = T.StructType([T.StructField(key, key_type), T.StructField("_lo", T.LongType()),
-                           T.StructField("_w", T.LongType())])
+                           T.StructField("_w", T.LongType()), T.StructField("_nb", T.LongType())])
     return spark.createDataFrame(out, schema)
 
 
+def _carry_join(x: DataFrame, carry: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Join the per-bucket carry table, broadcasting it only below its size bound."""
+    buckets = hot.agg(F.sum("_nb")).first()[0] or 0
+    side = F.broadcast(carry) if buckets <= MAX_BROADCAST_BUCKETS else carry
+    return x.join(side, [key, "_b"], "left")
+
+
 def _bucketed(log: DataFrame, key: str, order: str, hot: DataFrame) -> DataFrame:
     b = F.coalesce(F.floor((F.col(order) - F.col("_lo")) / F.col("_w")).cast("long"), F.lit(0).cast("long"))
-    return (log.join(F.broadcast(hot), key, "left").withColumn("_b", b).drop("_lo", "_w"))
+    return (log.join(F.broadcast(hot), key, "left").withColumn("_b", b).drop("_lo", "_w", "_nb"))
 
 
 def distinct_in_buckets(log: DataFrame, key: str, order: str, hot: DataFrame | None) -> DataFrame:
@@ -87,7 +98,7 @@ def with_previous(log: DataFrame, key: str, fields: list[str], order: str = "seq
              .groupBy(key, "_b").agg(F.max_by(row, F.col(order)).alias("_tail")))
     carry = (tails.withColumn("_carry", F.lag("_tail").over(Window.partitionBy(key).orderBy("_b")))
              .select(key, "_b", "_carry"))
-    return (x.join(F.broadcast(carry), [key, "_b"], "left")
+    return (_carry_join(x, carry, key, hot)
             .withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
             .drop("_carry", "_b"))
 
@@ -104,7 +115,7 @@ def with_next_order(log: DataFrame, key: str, order: str = "seq", name: str = "n
              .groupBy(key, "_b").agg(F.min(order).alias("_head")))
     carry = (heads.withColumn("_carry", F.lead("_head").over(Window.partitionBy(key).orderBy("_b")))
              .select(key, "_b", "_carry"))
-    return (x.join(F.broadcast(carry), [key, "_b"], "left")
+    return (_carry_join(x, carry, key, hot)
             .withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
             .drop("_carry", "_b"))
 
