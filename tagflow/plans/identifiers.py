@@ -100,3 +100,45 @@ def log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOG_REPLAY_SQL = "SELECT DISTINCT * FROM tag_log"
+
+
+def plate_key(col: str = "placa"):
+    """A plate as one vehicle: upper case, without white space or hyphens.
+
+    Plates arrive in varying case and spacing and sometimes with a hyphen; both plate
+    formats keep their own letters and digits, so they stay distinct.
+    """
+    return F.upper(F.regexp_replace(F.col(col), r"[\s\-]", ""))
+
+
+def plate_moves_of(log: DataFrame) -> DataFrame:
+    """Valid tag records whose plate was last seen (in arrival order) on another tag.
+
+    One row per such record: ``seq, plate, from_id, to_id, placa`` (the record's raw plate).
+    The previous record of each plate is found per plate in arrival order; a plate carried by
+    very many records is split across tasks.
+    """
+    from tagflow.operators.logs import with_previous
+
+    tags = valid_tags(log).select("seq", "id", "placa").withColumn("plate", plate_key())
+    prev = with_previous(tags, "plate", ["id"], "seq", "_prev")
+    moved = prev.where(F.col("_prev").isNotNull() & (F.col("_prev.id") != F.col("id")))
+    return moved.select("seq", "plate", F.col("_prev.id").alias("from_id"),
+                        F.col("id").alias("to_id"), "placa")
+
+
+def plate_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plates that moved to another tag, record by record (for audits of plate reuse)."""
+    return plate_moves_of(tag_log(spark, data_dir))
+
+
+PLATE_MOVES_SQL = with_ctes(VALID_TAGS) + """,
+plates AS (
+  SELECT seq, id, placa, upper(regexp_replace(placa, '[\\s\\-]', '', 'g')) AS plate
+  FROM valid_tags
+),
+pairs AS (
+  SELECT *, lag(id) OVER (PARTITION BY plate ORDER BY seq) AS from_id FROM plates
+)
+SELECT seq, plate, from_id, id AS to_id, placa FROM pairs
+WHERE from_id IS NOT NULL AND from_id <> id"""

@@ -37,6 +37,7 @@ JOBS = {
     "identifier_count_by_group": (I.identifier_count_by_group, I.IDENTIFIER_COUNT_BY_GROUP_SQL),
     "identifier_versions": (I.identifier_versions, I.IDENTIFIER_VERSIONS_SQL),
     "collapse_repeats": (I.collapse_repeats, I.COLLAPSE_REPEATS_SQL),
+    "plate_moves": (I.plate_moves, I.PLATE_MOVES_SQL),
     "rekey_by_group": (I.rekey_by_group, I.REKEY_BY_GROUP_SQL),
     "log_replay": (I.log_replay, I.LOG_REPLAY_SQL),
     "log_validation": (G.log_validation, G.LOG_VALIDATION_SQL),

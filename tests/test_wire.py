@@ -120,3 +120,15 @@ def test_wire_encode_roundtrip_on_table(spark, data_root):
     back = dec.where(F.col("topic") == ESTAB_TOPIC).select(
         F.col("offset").alias("seq"), "id", "CodEc", "tipoEC", "liberadoOperacao", "codGrupoEc")
     assert multiset_digest(e) == multiset_digest(back)
+
+
+def test_topic_reader_names_the_connector(spark):
+    """Without the Kafka connector the reader fails with Spark's missing-source error."""
+    from tagflow.sources.topics import read_topics
+
+    try:
+        df = read_topics(spark, "localhost:1", ["EstabComercial"], streaming=True)
+    except Exception as e:  # the connector is absent in this environment
+        assert "kafka" in str(e).lower()
+    else:
+        assert df.columns == ["topic", "partition", "offset", "ts", "key", "value"]
