@@ -212,3 +212,27 @@ def test_keyed_log_layout(spark, data_root, tmp_path):
         seq += list(zip(t.column("key").to_pylist(), t.column("seq").to_pylist()))
     assert seq == sorted(seq, key=lambda kv: (kv[0] is not None, kv[0] if kv[0] is not None else 0, kv[1]))
     assert len(set(k for k, _ in seq)) > 1
+
+
+def test_wire_fed_jobs_resume(spark, landing, data_root, tmp_path):
+    """The live jobs fed by raw topic records equal their batch forms after a restart."""
+    from tagflow.sources.logs import registry
+    from tagflow.streaming import wire as SW
+
+    d = f"{data_root}/sf0.001"
+    reg = registry(spark, d)
+    out, ck = str(tmp_path / "feed"), str(tmp_path / "ck1")
+    run_twice(spark, landing, ["wire"], lambda: SW.start_enabled_feed_from_wire(
+        landing.stream(spark, "wire", WIRE_RECORDS), reg, out, ck), half=1)
+    got = spark.read.parquet(f"{out}/feed").select("partition", "offset", "op", "key", "value")
+    assert bag(got.collect()) == bag(W.enabled_feed_from_wire(spark, d).collect())
+    out2, ck2 = str(tmp_path / "tags"), str(tmp_path / "ck2")
+    run_twice(spark, landing, ["wire"], lambda: SW.start_identifiers_feed_from_wire(
+        landing.stream(spark, "wire", WIRE_RECORDS), reg, out2, ck2), half=1)
+    got2 = spark.read.parquet(f"{out2}/feed").select("partition", "offset", "key", "value")
+    assert bag(got2.collect()) == bag(W.identifiers_feed_from_wire(spark, d).collect())
+    out3, ck3 = str(tmp_path / "status"), str(tmp_path / "ck3")
+    run_twice(spark, landing, ["wire"], lambda: SW.start_status_from_wire(
+        landing.stream(spark, "wire", WIRE_RECORDS), reg, out3, ck3), half=1)
+    got3 = joins.read_view(spark, f"{out3}/status", joins.STATUS_STORED).select(*STATUS_COLS)
+    assert bag(got3.collect()) == bag(W.status_from_wire(spark, d).collect())
