@@ -124,13 +124,15 @@ def test_running_aggregates_resume(spark, landing, data_root, tmp_path, kind):
     assert bag(got.collect()) == bag(want.collect())
 
 
-def test_group_members_view_resume(spark, landing, data_root, tmp_path):
+@pytest.mark.parametrize("name", sorted(tables.ESTAB_VIEWS))
+def test_estab_views_resume(spark, landing, data_root, tmp_path, name):
     root, ck = str(tmp_path / "root"), str(tmp_path / "ck")
-    view = VersionedTable(str(tmp_path / "view"))
+    views = {name: tables.ESTAB_VIEWS[name]}
     run_twice(spark, landing, ["estab"], lambda: tables.start_estab_views(
-        landing.stream(spark, "estab", ESTAB_LOG), root, {view: tables.group_members_view}, ck))
-    got = spark.read.parquet(view.version_path(view.latest(spark)))
-    assert bag(got.collect()) == bag(E.group_members(spark, f"{data_root}/sf0.001").collect())
+        landing.stream(spark, "estab", ESTAB_LOG), root, views, ck))
+    got = tables.read_estab_view(spark, root, name, tables.ESTAB_VIEWS[name][1])
+    want = {"group_members": E.group_members, "regroup_by_code": E.regroup_by_code}[name]
+    assert bag(got.collect()) == bag(want(spark, f"{data_root}/sf0.001").collect())
 
 
 def test_maintained_status_and_updates_resume(spark, landing, data_root, tmp_path):
