@@ -268,24 +268,38 @@ def changes_after(log: DataFrame, cut: int) -> DataFrame:
 def merge_enabled_changes_into(spark: SparkSession, table_root: str, changes: DataFrame) -> DataFrame:
     """Merge a batch of changes into the enabled-establishment table kept at ``table_root``.
 
-    The table is a versioned snapshot: the merge commits a new version in place of the
-    current one (readers switch atomically). Upserts insert or replace by id and deletes
-    remove, so merging the same batch again gives the same table.
+    The table is a bucketed snapshot: the merge reads and rewrites only the buckets holding
+    changed ids and commits them as a new version in place of the current one (readers
+    switch atomically). Upserts insert or replace by id and deletes remove, so merging the
+    same batch again gives the same table.
     """
     from tagflow.operators.changes import apply_changes
-    from tagflow.streaming.snapshots import VersionedTable
-
-    table = VersionedTable(table_root)
-    current_version = table.latest(spark)
-    schema = "id long, codGrupoEc long, seq long, CodEc long, tipoEC string, liberadoOperacao int"
-    current = table.read(spark, schema)
+    from tagflow.streaming.snapshots import BucketedTable, bucket_of
+
+    table = BucketedTable(table_root, _merge_buckets(spark))
+    versions = table.versions(spark)
+    base = table.manifest(spark)
+    bucket = bucket_of(["id"], table.buckets)
+    touched = [r[0] for r in changes.select(bucket.alias("_b")).distinct().collect()]
+    current = table.read(spark, MERGED_SCHEMA, buckets=touched)
     merged = apply_changes(current, changes.select(*CHANGE_COLS), "id").select(*MERGED_COLS)
-    table.commit(merged, 0 if current_version is None else current_version + 1)
-    return table.read(spark, schema)
+    table.commit(merged.withColumn(BucketedTable.BUCKET, bucket),
+                 (versions[-1] + 1) if versions else 0, touched, base)
+    return table.read(spark, MERGED_SCHEMA)
+
+
+MERGED_SCHEMA = "id long, codGrupoEc long, seq long, CodEc long, tipoEC string, liberadoOperacao int"
+
+
+def _merge_buckets(spark: SparkSession) -> int:
+    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def create_enabled_table(spark: SparkSession, table_root: str, enabled: DataFrame) -> None:
     """Start a maintained enabled-establishment table from a DataFrame of current records."""
-    from tagflow.streaming.snapshots import VersionedTable
+    from tagflow.streaming.snapshots import BucketedTable, bucket_of
 
-    VersionedTable(table_root).commit(enabled.select(*MERGED_COLS), 0)
+    table = BucketedTable(table_root, _merge_buckets(spark))
+    rows = enabled.select(*MERGED_COLS).withColumn(BucketedTable.BUCKET,
+                                                   bucket_of(["id"], table.buckets))
+    table.commit(rows, 0, list(range(table.buckets)), {})

@@ -74,3 +74,19 @@ def test_status_at_cut_and_changes(spark, data_root):
     assert bag(S.status_at(e, t, cut).collect()) == bag(con.execute(S.status_at_sql(cut)).fetchall())
     assert bag(S.status_changes_between(e, t, cut).collect()) == bag(
         con.execute(S.status_changes_sql(cut)).fetchall())
+
+
+def test_merge_changes_twice_gives_enabled_table(spark, data_root, tmp_path):
+    from tagflow.sources.logs import estab_log
+
+    data_dir = f"{data_root}/odd"
+    log = estab_log(spark, data_dir)
+    seqs = sorted(r[0] for r in log.select("seq").distinct().collect())
+    cut = seqs[len(seqs) // 2]
+    root = str(tmp_path / "enabled")
+    E.create_enabled_table(spark, root, E.enabled_as_of(log, cut))
+    batch = E.changes_after(log, cut)
+    E.merge_enabled_changes_into(spark, root, batch)
+    merged = E.merge_enabled_changes_into(spark, root, batch)
+    want = E.enabled_establishments(spark, data_dir).select(*E.MERGED_COLS)
+    assert bag(merged.collect()) == bag(want.collect())
