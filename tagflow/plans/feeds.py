@@ -9,7 +9,7 @@ from tagflow.plans.establishments import CHANGE_COLS, estab_changes
 from tagflow.schemas import TAG_COLS
 from tagflow.session import new_run_dir
 from tagflow.sources.keyed_log import read_keyed_log, write_keyed_log
-from tagflow.sources.logs import estab_log, tag_log, valid_tags
+from tagflow.sources.logs import estab_log, valid_tags
 
 
 def keyed_estab_log(log: DataFrame) -> DataFrame:

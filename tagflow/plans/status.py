@@ -25,7 +25,7 @@ from tagflow.plans.sql import (
     VALID_TAGS,
     with_ctes,
 )
-from tagflow.schemas import STATUS_COLS, TAG_COLS
+from tagflow.schemas import STATUS_COLS
 from tagflow.sources.logs import estab_log, tag_log, valid_estabs, valid_tags
 
 # Tag columns the status needs (validity is checked on all fields before pruning).
@@ -53,7 +53,10 @@ def status_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship rows keyed by establishment code, each code's rows together by tag id."""
     rows = identifier_status(spark, data_dir)
     keyed = rows.select(F.col("CodEc").alias("key"), *STATUS_COLS)
-    return keyed.repartition("key").sortWithinPartitions("key", "id")
+    # Range partitioning on (code, tag id) keeps each code's rows in one ordered run while a
+    # code of a hot group (a large share of all tags) spreads over several partitions.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return keyed.repartitionByRange(n, "key", "id").sortWithinPartitions("key", "id")
 
 
 STATUS_BY_CODE_SQL = with_ctes(VALID_ESTABS, CURRENT_ESTABS, ENABLED_ESTABS, VALID_TAGS,

@@ -1,9 +1,9 @@
-"""Versioned snapshot tables maintained from micro-batches.
+"""Snapshot tables maintained from micro-batches.
 
-A snapshot is written as a new immutable version folder named by the micro-batch id, and
-becomes visible only when its commit marker is written afterwards. A micro-batch that runs
-again after a failure reads the last version committed *before* its id and rewrites its own
-version, so replays are idempotent and readers never see a half-written table.
+A snapshot is written as versions named by the micro-batch id. A version becomes visible
+only when its manifest is written, after its data. A micro-batch that runs again after a
+failure reads the last version committed *before* its id and rewrites its own version, so
+replays are idempotent and readers never see a half-written table.
 """
 
 from __future__ import annotations
@@ -11,55 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-class VersionedTable:
-    """A table kept as committed versions under ``root``."""
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-
-    def _fs(self, spark: SparkSession, path: str):
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _marker_dir(self) -> str:
-        return f"{self.root}/_committed"
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:012d}"
-
-    def committed(self, spark: SparkSession) -> list[int]:
-        """Committed versions, oldest first."""
-        fs, p = self._fs(spark, self._marker_dir())
-        if not fs.exists(p):
-            return []
-        return sorted(int(st.getPath().getName()) for st in fs.listStatus(p))
-
-    def latest(self, spark: SparkSession, before: int | None = None) -> int | None:
-        """The newest committed version (below ``before`` when given)."""
-        vs = [v for v in self.committed(spark) if before is None or v < before]
-        return vs[-1] if vs else None
-
-    def read(self, spark: SparkSession, schema, before: int | None = None) -> DataFrame:
-        """The newest committed version, or an empty table of ``schema``."""
-        v = self.latest(spark, before)
-        if v is None:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.version_path(v))
-
-    def commit(self, df: DataFrame, version: int) -> None:
-        """Write ``df`` as ``version`` and then make it visible."""
-        spark = df.sparkSession
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        fs, p = self._fs(spark, f"{self._marker_dir()}/{version}")
-        fs.create(p, True).close()
-
-
-def read_snapshot(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The current committed version of a snapshot table (for readers of a named view)."""
-    return VersionedTable(root).read(spark, schema)
-
-
 class BucketedTable:
     """A table kept as hash buckets, where a new version rewrites only the buckets it touches.
 

@@ -10,7 +10,6 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tagflow.operators.joins import explode_status
-from tagflow.operators.logs import versions
 from tagflow.operators.tables import latest_by_key
 from tagflow.plans import establishments as E
 from tagflow.plans import identifiers as I

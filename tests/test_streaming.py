@@ -15,7 +15,6 @@ from tagflow.plans import wire as W
 from tagflow.schemas import ESTAB_LOG, JSON_LINES, STATUS_COLS, TAG_LOG, WIRE_RECORDS
 from tagflow.streaming import changes, ingest, joins, sinks, tables
 from tagflow.streaming.runner import run_until_done
-from tagflow.streaming.snapshots import VersionedTable
 
 SLICES = 4
 
