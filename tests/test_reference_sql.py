@@ -41,6 +41,7 @@ JOBS = {
     "rekey_by_group": (I.rekey_by_group, I.REKEY_BY_GROUP_SQL),
     "log_replay": (I.log_replay, I.LOG_REPLAY_SQL),
     "log_validation": (G.log_validation, G.LOG_VALIDATION_SQL),
+    "status_from_json": (G.status_from_json, G.STATUS_FROM_JSON_SQL),
     "keyed_sink_roundtrip": (FD.keyed_sink_roundtrip, FD.KEYED_SINK_ROUNDTRIP_SQL),
     "enabled_by_group_feed": (FD.enabled_by_group_feed, E.ENABLED_CHANGES_SQL),
     "identifiers_by_group_feed": (FD.identifiers_by_group_feed, FD.IDENTIFIERS_BY_GROUP_FEED_SQL),
