@@ -38,9 +38,13 @@ def current_estabs(log: DataFrame) -> DataFrame:
     return latest_by_key(valid_estabs(log), "id", "seq", TABLE_COLS).select(*TABLE_COLS)
 
 
-def enabled_estabs(log: DataFrame) -> DataFrame:
-    """Establishments whose current record is enabled (reduce first, then filter)."""
-    return filter_table(valid_estabs(log), "id", enabled(), "seq", TABLE_COLS).select(*TABLE_COLS)
+def enabled_estabs(log: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Establishments whose current record is enabled (reduce first, then filter).
+
+    ``cols`` narrows the carried columns (``seq``, ``id`` and the flag are always kept).
+    """
+    cols = list(dict.fromkeys(["seq", "id", "liberadoOperacao"] + cols)) if cols else TABLE_COLS
+    return filter_table(valid_estabs(log), "id", enabled(), "seq", cols).select(*cols)
 
 
 def estab_changes(log: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ STATUS_TAG_COLS = ["seq", "id", "tipoIdent", "dataAlteracao", "placa", "ativo",
 def status_of(estabs_log: DataFrame, tags_log: DataFrame) -> DataFrame:
     """Status rows of the current tags at the current enabled establishments (a bag)."""
     tags = current_tags(tags_log, STATUS_TAG_COLS)
-    estabs = enabled_estabs(estabs_log).select("codGrupoEc", "CodEc")
+    estabs = enabled_estabs(estabs_log, ["CodEc", "codGrupoEc"]).select("codGrupoEc", "CodEc")
     return status_rows(tags, estabs)
 
 

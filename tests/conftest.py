@@ -14,8 +14,9 @@ from tagflow.session import build_session  # noqa: E402
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", shuffle_partitions=4,
-                      extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="tagflow-tests-")})
+    # Checkpoints go to the session's spark.checkpoint.dir; the library makes a local folder
+    # only when the session names none.
+    s = build_session("local[4]", shuffle_partitions=4)
     yield s
 
 
