@@ -237,3 +237,14 @@ def test_wire_fed_jobs_resume(spark, landing, data_root, tmp_path):
         landing.stream(spark, "wire", WIRE_RECORDS), reg, out3, ck3), half=1)
     got3 = joins.read_view(spark, f"{out3}/status", joins.STATUS_STORED).select(*STATUS_COLS)
     assert bag(got3.collect()) == bag(W.status_from_wire(spark, d).collect())
+
+
+def test_keep_keys_filter_and_semi_join_agree(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, i % 7) for i in range(100)], "id long, codGrupoEc long")
+    keys = spark.createDataFrame([(1,), (3,), (3,), (5,)], "codGrupoEc long")
+    small = sorted(r["id"] for r in joins.keep_keys(rows, keys, "codGrupoEc").collect())
+    monkeypatch.setattr(joins, "MAX_TOUCHED_GROUPS", 1)
+    large = sorted(r["id"] for r in joins.keep_keys(rows, keys, "codGrupoEc").collect())
+    assert small == large == sorted(i for i in range(100) if i % 7 in (1, 3, 5))
+    empty = spark.createDataFrame([], "codGrupoEc long")
+    assert joins.keep_keys(rows, empty, "codGrupoEc").count() == 0
