@@ -132,3 +132,31 @@ def test_topic_reader_names_the_connector(spark):
         assert "kafka" in str(e).lower()
     else:
         assert df.columns == ["topic", "partition", "offset", "ts", "key", "value"]
+
+
+def test_encode_decode_roundtrip_property(spark):
+    """Random records (made up for the test) survive Spark-side encoding and decoding."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    registry = spark.createDataFrame([(106, "EstabComercial-value", 2, ESTAB_SCHEMA)],
+                                     "schema_id long, subject string, version int, schema string")
+    longs = st.integers(-(2 ** 63), 2 ** 63 - 1)
+    recs = st.lists(st.tuples(longs, longs, st.text(max_size=40), st.integers(-(2 ** 31), 2 ** 31 - 1),
+                              longs), min_size=1, max_size=30)
+
+    @settings(max_examples=10, deadline=None)
+    @given(recs)
+    def check(rows):
+        df = spark.createDataFrame(rows, ", ".join(f"{n} {t.simpleString()}" for n, t in ESTAB_FIELDS))
+        enc = df.select(F.lit(ESTAB_TOPIC).alias("topic"), F.lit(0).alias("partition"),
+                        F.monotonically_increasing_id().alias("offset"),
+                        F.lit(None).cast("timestamp").alias("ts"), key_bytes("id").alias("key"),
+                        encode_value(ESTAB_TOPIC, 106).alias("value"))
+        got = decode_wire(enc, registry).collect()
+        assert all(r["valid"] for r in got)
+        back = sorted((r["id"], r["CodEc"], r["tipoEC"], r["liberadoOperacao"], r["codGrupoEc"]) for r in got)
+        assert back == sorted(rows)
+        assert sorted(bytes(r["value"]) for r in got) == sorted(py_estab(106, r) for r in rows)
+
+    check()
