@@ -160,3 +160,25 @@ def test_encode_decode_roundtrip_property(spark):
         assert sorted(bytes(r["value"]) for r in got) == sorted(py_estab(106, r) for r in rows)
 
     check()
+
+
+def test_json_to_wire_decodes_to_ingested_records(spark, data_root):
+    from tagflow.plans.ingest import json_to_wire
+    from tagflow.sources.json_ingest import ingest_json
+    from tagflow.sources.logs import json_lines, registry
+
+    d = f"{data_root}/odd"
+    enc = json_to_wire(spark, d)
+    recs = enc.select("topic", F.lit(0).alias("partition"), F.col("line_no").alias("offset"),
+                      F.lit(None).cast("timestamp").alias("ts"), F.lit(None).cast("binary").alias("key"),
+                      "value")
+    dec = decode_wire(recs, registry(spark, d))
+    assert dec.where("not valid").count() == 0
+    estabs, tags, _ = ingest_json(json_lines(spark, d))
+    back_e = dec.where(F.col("topic") == ESTAB_TOPIC).select(
+        F.col("offset").alias("line_no"), "id", "CodEc", "tipoEC", "liberadoOperacao", "codGrupoEc")
+    back_t = dec.where(F.col("topic") == TAG_TOPIC).select(
+        F.col("offset").alias("line_no"), "id", "tipoIdent", "dataAlteracao", "placa", "ativo",
+        "bloqueioTemp", "bloqueioSaldo", "codGrupoEc")
+    assert sorted(map(tuple, back_e.collect())) == sorted(map(tuple, estabs.collect()))
+    assert sorted(map(tuple, back_t.collect())) == sorted(map(tuple, tags.collect()))
