@@ -19,15 +19,6 @@ def filter_log(log: DataFrame, predicate: Column) -> DataFrame:
     return log.where(predicate)
 
 
-def distinct_records(log: DataFrame, key: str, order: str = "seq") -> DataFrame:
-    """Drop copies of a record (rows sharing ``order``), partitioned by ``key``.
-
-    The log is hash-partitioned by ``key`` once; the de-duplication and any later window
-    or aggregate over ``key`` reuse that partitioning instead of shuffling again.
-    """
-    return log.repartition(key).dropDuplicates([key, order])
-
-
 def versions(log: DataFrame, key: str, order: str = "seq",
              start: str = "valid_from", end: str = "valid_to") -> DataFrame:
     """Validity range of every record: from its ``order`` to the next record's of the key.

@@ -8,7 +8,6 @@ files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagflow.functions.records import estab_valid, tag_valid
 from tagflow.schemas import ESTAB_COLS, ESTAB_LOG, JSON_LINES, REGISTRY, TAG_COLS, TAG_LOG, WIRE_RECORDS
@@ -85,15 +84,3 @@ def register_log(log: DataFrame, name: str) -> DataFrame:
     """Expose a log to SQL under ``name``; columns and types are those it was read with."""
     log.createOrReplaceTempView(name)
     return log
-
-
-def keep_distinct_seq(log: DataFrame, order: str = "seq") -> DataFrame:
-    """One row per record: rows sharing ``order`` are copies of one record."""
-    return log.dropDuplicates([order])
-
-
-def seq_bounds(log: DataFrame, order: str = "seq") -> tuple:
-    """Smallest and greatest order value and the record count of a (small) log."""
-    row = log.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                  F.count(F.lit(1)).alias("n")).first()
-    return row["lo"], row["hi"], row["n"]
