@@ -1,4 +1,4 @@
-"""Small logs built by the tests: the sample from the original project notes and edge cases.
+"""Small logs built by the tests: a nine-record establishment sample with two tags, and edge cases.
 
 All values are made up for the tests.
 """

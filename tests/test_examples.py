@@ -1,4 +1,4 @@
-"""Exact results on the original sample and on hand-made edge cases."""
+"""Exact results on a small sample and on hand-made edge cases."""
 
 import pytest
 
