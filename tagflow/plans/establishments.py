@@ -187,7 +187,7 @@ FROM estab_log GROUP BY id"""
 
 
 def constant_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two template status rows per valid establishment record (the early draft output)."""
+    """Two template status rows per valid establishment record, a fixed test feed for consumers."""
     log = valid_estabs(estab_log(spark, data_dir)).dropDuplicates(["seq"])
     return fan_out(log)
 
