@@ -26,23 +26,34 @@ MAX_HOT_KEYS = 100_000
 # The per-bucket carry table is broadcast only up to this many rows (buckets of hot keys);
 # beyond it the carry is joined by a shuffle.
 MAX_BROADCAST_BUCKETS = 1_000_000
+# Hot keys are found on a sample holding about this many records of a key at the budget.
+SAMPLED_RECORDS_AT_BUDGET = 10_000
 
 
 def hot_keys(log: DataFrame, key: str, order: str = "seq", per_task: int = DEFAULT_PER_TASK,
-             max_hot: int = MAX_HOT_KEYS) -> DataFrame | None:
-    """Keys with more than ``per_task`` records, with their bucket width; None when none.
+             max_hot: int | None = None) -> DataFrame | None:
+    """Keys with more than ``per_task`` records (estimated on a sample), with their bucket
+    width; None when none.
 
     Columns: ``key, _lo, _w, _nb`` (first order value, bucket width, bucket count). The
-    table holds at most ``max_hot`` rows (checked), so it may be broadcast.
+    table holds at most ``max_hot`` rows (the hottest keys), so it may be broadcast.
     """
-    stats = (log.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+    # A key at the budget keeps about SAMPLED_RECORDS_AT_BUDGET records in the sample, so it
+    # is found reliably while the statistics shuffle stays a small fraction of the log.
+    # Buckets only split work: an estimate that is off changes how a key is split, never
+    # the result.
+    max_hot = MAX_HOT_KEYS if max_hot is None else max_hot
+    fraction = min(1.0, SAMPLED_RECORDS_AT_BUDGET / per_task)
+    sampled = log.sample(False, fraction, seed=17) if fraction < 1.0 else log
+    stats = (sampled.groupBy(key)
+             .agg((F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("_n"),
+                  F.min(order).alias("_lo"), F.max(order).alias("_hi"))
              .where(F.col("_n") > per_task))
-    rows = stats.limit(max_hot + 1).collect()
+    # Only the hottest ``max_hot`` keys are split; any further key over the budget keeps a
+    # plain window (still exact, just not split).
+    rows = stats.orderBy(F.col("_n").desc()).limit(max_hot).collect()
     if not rows:
         return None
-    if len(rows) > max_hot:
-        raise ValueError(f"more than {max_hot} keys exceed {per_task} records; raise per_task")
     spark: SparkSession = log.sparkSession
     out = []
     for r in rows:
