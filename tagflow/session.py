@@ -69,3 +69,9 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder under the work root that no earlier run has used."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write under the shared folder, whoever made the session."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/rdd-checkpoints")
