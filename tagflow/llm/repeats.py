@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from tagflow.llm import arrays
 
-_SEEN = "key long, context long, doc long, place long, state int"
+_SEEN = "key long, doc long, place long, state int"
+_SEEN_AROUND = _SEEN + ", context long"
 _OPEN, _EARLIER = 1, 2
 _LOW = np.int64(0xFFFFFFFF)
 
@@ -90,12 +91,14 @@ def _earlier_here(w: Windows, context: np.ndarray, doc: np.ndarray, row: np.ndar
     return out
 
 
-def _rows(key, context, doc, tag, place, state) -> pa.RecordBatch:
+def _rows(key, doc, tag, place, state, context=None) -> pa.RecordBatch:
     """Settled rows get a random key, as they wait for nothing."""
     spread = arrays.mix(doc.astype(np.uint64) ^ (place.astype(np.uint64) << np.uint64(20)))
     key = np.where(state == _EARLIER, spread, key)
-    columns = (key.view(np.int64), context.view(np.int64), doc, (tag << 32) | place, state.astype(np.int32))
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["key", "context", "doc", "place", "state"])
+    columns = {"key": key.view(np.int64), "doc": doc, "place": (tag << 32) | place, "state": state.astype(np.int32)}
+    if context is not None:
+        columns["context"] = context.view(np.int64)
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def _in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -124,14 +127,14 @@ def _seeds(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             pending = np.bincount(group, undecided & ~first, minlength=1) > 0
             key = np.where(np.isin(np.arange(len(seed)), order[first]), seed, context)
             state[order[undecided & pending[group]]] = _OPEN
-            yield _rows(key, context, doc, tag, place - at[row], state)
+            yield _rows(key, doc, tag, place - at[row], state, context)
 
     return run
 
 
 def _first_seen(w: Windows, rows: DataFrame) -> DataFrame:
     """Rows that are repeated: state 2 where the context occurred earlier, 1 where only the key did."""
-    by_context = Window.partitionBy("key", "context").orderBy("doc", "place")
+    by_context = Window.partitionBy(*(c for c in ("key", "context") if c in rows.columns)).orderBy("doc", "place")
     earlier = F.first("doc").over(by_context.rowsBetween(Window.unboundedPreceding, 0)) < F.col("doc")
     if w.within:
         before = F.lag("place").over(by_context)
@@ -182,7 +185,7 @@ def _rest(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             key = h.of(start, start + w.length)
             doc, tag = batch["doc"].to_numpy()[row], batch["tag"].to_numpy()[row]
             state = np.where(_earlier_here(w, key, doc, row), _EARLIER, 0)
-            yield _rows(key, key, doc, tag, start - at[row], state)
+            yield _rows(key, doc, tag, start - at[row], state)
 
     return run
 
@@ -201,7 +204,7 @@ def repeated_windows(docs: DataFrame, w: Windows, id_column: str, text: str) ->
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text))
     # The same columns go into both joins, so that Spark shuffles the texts once and reads them twice.
     whole = docs.select(doc.alias("doc"), tag.alias("tag"), F.col(text).cast("string").alias("text"), others.alias("row"))
-    marks = _by_document(_first_seen(w, whole.select("doc", "tag", "text").mapInArrow(_seeds(w), _SEEN)), "marks")
+    marks = _by_document(_first_seen(w, whole.select("doc", "tag", "text").mapInArrow(_seeds(w), _SEEN_AROUND)), "marks")
     rest = whole.join(marks, ["doc", "tag"]).mapInArrow(_rest(w), _SEEN)
     hits = _by_document(_first_seen(w, rest).where(F.col("state") == _EARLIER), "hits")
     return whole.join(marks, ["doc", "tag"], "left").join(hits, ["doc", "tag"], "left")

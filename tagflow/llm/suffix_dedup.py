@@ -30,7 +30,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_column: str = "
     judged on the texts as given. A null text is empty; null ids come last; rows with one id never
     count as earlier than one another. Columns of `docs` must not have the four new names.
     """
-    w = Windows(words=False, length=length, seed=max(1, length * 32 // 100), within=True)
+    w = Windows(words=False, length=length, seed=max(1, length // 4), within=True)
     found = repeated_windows(docs, w, id_column, text)
     counts = [StructField(name, LongType()) for name in ("n_bytes", "n_removed", "n_spans")]
     schema = StructType([found.schema["row"], *counts, StructField("kept", BinaryType())])
