@@ -58,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, id_column: str =
             columns = [batch["row"], pa.array(np.diff(first)), pa.array(np.diff(total[first])), kept.cast(pa.string())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return found.select("text", "row", "marks", "hits").mapInArrow(run, schema).select("row.*", "n_words", "n_removed", "kept")
+    return found.mapInArrow(run, schema).select("row.*", "n_words", "n_removed", "kept")
 
 
 def repeated_passages_digest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Find every window of fixed length that occurred earlier in a corpus, exactly, without sending the text around.
 
 Shared by the byte-wise and the word-wise removal of repeated passages. A window is `length`
-consecutive symbols (bytes or words) of one document. The search has three parts:
+consecutive symbols (bytes or words) of one document. The search narrows down in four steps:
 
 1. **Sample.** Of the short seeds in each window the one with the least hash is sampled. Equal
    windows sample equal seeds, so a window whose sampled seed has no equal is unique.
 2. **Context.** Each sampled seed also has the hash of all windows around it. Where the whole
    context occurred earlier, so did each of these windows.
-3. **Rest.** Windows that neither rule decides, at the edges of repeated passages, are compared
-   by their own hash.
+3. **Groups.** Of the windows that are left, at the edges of repeated passages, up to eight
+   neighbours are compared at once: by what they have in common, then by their whole context.
+4. **Rest.** Windows that no rule has decided are compared by their own hash.
 
 Only positions and 64-bit hashes are shuffled. Rows that repeat within a task's slice of documents
 are settled there and then dealt out at random, so a passage in a third of all documents does not
@@ -46,6 +47,11 @@ class Windows:
     seed: int
     within: bool
 
+    @property
+    def step(self) -> int:
+        """Neighbouring windows that are compared at once."""
+        return max(1, min(8, self.length // 4))
+
     def symbols(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A value for each symbol of a slice of documents, and where each document starts."""
         if not self.words:
@@ -105,29 +111,38 @@ def _in_order(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.take(pa.array(np.argsort(batch["doc"].to_numpy(), kind="stable")))
 
 
+def _grouped(w: Windows, key, context, batch: pa.RecordBatch, row, place) -> pa.RecordBatch:
+    """Rows of one slice for `_first_seen`, with what the slice can decide on its own.
+
+    One row a slice stands for a key and says whether the slice has others that are undecided;
+    those look for their context alone.
+    """
+    doc, tag = batch["doc"].to_numpy()[row], batch["tag"].to_numpy()[row]
+    state = np.where(_earlier_here(w, context, doc, row), _EARLIER, 0)
+    order = np.argsort(key, kind="stable")
+    first = np.ones(len(key), bool)
+    first[1:] = key[order[1:]] != key[order[:-1]]
+    undecided, group = state[order] == 0, np.cumsum(first) - 1
+    pending = np.bincount(group, undecided & ~first, minlength=1) > 0
+    state[order[undecided & pending[group]]] = _OPEN
+    stands = np.zeros(len(key), bool)
+    stands[order[first]] = True
+    return _rows(np.where(stands, key, context), doc, tag, place, state, context)
+
+
 def _seeds(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sampled seeds, with all windows around each as its context."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_in_order, arrays.slices(batches, "text")):
             values, at = w.symbols(*arrays.utf8(batch["text"]))
             h = arrays.Hashes(values)
             place = np.unique(_sampled(w, h, at)[1])
-            seed = h.of(place, place + w.seed)
             row = np.searchsorted(at, place, "right") - 1
             low, high = w.around(place, at[row], at[row + 1])
             shape = (place - low).astype(np.uint64) << np.uint64(32) | (high - low).astype(np.uint64)
             context = arrays.mix(h.of(low, high + w.length) ^ arrays.mix(shape))
-            doc, tag = batch["doc"].to_numpy()[row], batch["tag"].to_numpy()[row]
-            state = np.where(_earlier_here(w, context, doc, row), _EARLIER, 0)
-            # One row a slice stands for a seed and says whether the slice has others that are
-            # undecided; those look for their context alone.
-            order = np.argsort(seed, kind="stable")
-            first = np.ones(len(seed), bool)
-            first[1:] = seed[order[1:]] != seed[order[:-1]]
-            undecided, group = state[order] == 0, np.cumsum(first) - 1
-            pending = np.bincount(group, undecided & ~first, minlength=1) > 0
-            key = np.where(np.isin(np.arange(len(seed)), order[first]), seed, context)
-            state[order[undecided & pending[group]]] = _OPEN
-            yield _rows(key, doc, tag, place - at[row], state, context)
+            yield _grouped(w, h.of(place, place + w.seed), context, batch, row, place - at[row])
 
     return run
 
@@ -167,20 +182,53 @@ def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(column)), sizes), column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def _undecided(w: Windows, h: arrays.Hashes, at: np.ndarray, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Windows that their seeds leave open, and for each the last window of its group.
+
+    Groups are laid out from the seed, so that equal windows are in equal places of equal groups.
+    """
+    windows, seed = _sampled(w, h, at)
+    row, mark = _lists(batch["marks"])
+    place, full = at[row] + (mark >> 1), mark & 1 == 1
+    low, high = w.around(place[full], at[row[full]], at[row[full] + 1])
+    open_ = np.zeros(int(at[-1]) + 1, bool)
+    open_[place[~full]] = True
+    left = open_[seed] & ~arrays.covered(int(at[-1]), low, high + 1)[windows]
+    windows, seed = windows[left], seed[left]
+    return windows, seed - (seed - windows) // w.step * w.step
+
+
+def _groups(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Groups of open windows: what all of them share is the key, what they cover is the context."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in map(_in_order, arrays.slices(batches, "text")):
+            values, at = w.symbols(*arrays.utf8(batch["text"]))
+            h, n = arrays.Hashes(values), int(at[-1])
+            last = np.unique(_undecided(w, h, at, batch)[1])
+            row = np.searchsorted(at, last, "right") - 1
+            key = h.of(last, last + w.length - w.step + 1)
+            whole = (last - w.step + 1 >= at[row]) & (last + w.length <= at[row + 1])
+            context = h.of(np.maximum(last - w.step + 1, 0), np.minimum(last + w.length, n))
+            # Groups that reach over an end of their document have a context that nothing equals.
+            own = arrays.mix(batch["doc"].to_numpy()[row].astype(np.uint64) ^ arrays.mix(last.astype(np.uint64)))
+            yield _grouped(w, key, np.where(whole, context, own), batch, row, last - at[row])
+
+    return run
+
+
 def _rest(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Windows that are still undecided once the sampled seeds are known, by their own hash."""
+    """The windows of groups that are still open, by their own hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_in_order, arrays.slices(batches, "text")):
             values, at = w.symbols(*arrays.utf8(batch["text"]))
             h = arrays.Hashes(values)
-            windows, seed = _sampled(w, h, at)
-            row, mark = _lists(batch["marks"])
-            place, full = at[row] + (mark >> 1), mark & 1 == 1
-            low, high = w.around(place[full], at[row[full]], at[row[full] + 1])
-            undecided = np.zeros(int(at[-1]) + 1, bool)
-            undecided[place[~full]] = True
-            start = windows[undecided[seed] & ~arrays.covered(int(at[-1]), low, high + 1)[windows]]
+            start, last = _undecided(w, h, at, batch)
+            row, mark = _lists(batch["groups"])
+            open_ = np.zeros(int(at[-1]) + 1, bool)
+            open_[(at[row] + (mark >> 1))[mark & 1 == 0]] = True
+            start = start[open_[last]]
             row = np.searchsorted(at, start, "right") - 1
             key = h.of(start, start + w.length)
             doc, tag = batch["doc"].to_numpy()[row], batch["tag"].to_numpy()[row]
@@ -199,15 +247,18 @@ def _keys(id_column: str, text: str) -> tuple[Column, Column]:
 
 
 def repeated_windows(docs: DataFrame, w: Windows, id_column: str, text: str) -> DataFrame:
-    """Each document as `row` (a struct of its other columns), `text`, and `marks` and `hits` for `repeated_symbols`."""
+    """Each document as `row` (a struct of its other columns), `text`, and `marks`, `groups` and `hits` for `repeated_symbols`."""
     doc, tag = _keys(id_column, text)
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != text))
     # The same columns go into both joins, so that Spark shuffles the texts once and reads them twice.
     whole = docs.select(doc.alias("doc"), tag.alias("tag"), F.col(text).cast("string").alias("text"), others.alias("row"))
-    marks = _by_document(_first_seen(w, whole.select("doc", "tag", "text").mapInArrow(_seeds(w), _SEEN_AROUND)), "marks")
-    rest = whole.join(marks, ["doc", "tag"]).mapInArrow(_rest(w), _SEEN)
+    by = ["doc", "tag"]
+    seeds = whole.select("doc", "tag", "text").mapInArrow(_seeds(w), _SEEN_AROUND)
+    marks = _by_document(_first_seen(w, seeds), "marks")
+    groups = _by_document(_first_seen(w, whole.join(marks, by).mapInArrow(_groups(w), _SEEN_AROUND)), "groups")
+    rest = whole.join(marks, by).join(groups, by).mapInArrow(_rest(w), _SEEN)
     hits = _by_document(_first_seen(w, rest).where(F.col("state") == _EARLIER), "hits")
-    return whole.join(marks, ["doc", "tag"], "left").join(hits, ["doc", "tag"], "left")
+    return whole.join(marks, by, "left").join(groups, by, "left").join(hits, by, "left").drop(*by)
 
 
 def repeated_symbols(w: Windows, batch: pa.RecordBatch, at: np.ndarray) -> np.ndarray:
@@ -215,6 +266,9 @@ def repeated_symbols(w: Windows, batch: pa.RecordBatch, at: np.ndarray) -> np.nd
     row, mark = _lists(batch["marks"])
     row, mark = row[mark & 1 == 1], mark[mark & 1 == 1]
     low, high = w.around(at[row] + (mark >> 1), at[row], at[row + 1])
+    row, mark = _lists(batch["groups"])
+    last = (at[row] + (mark >> 1))[mark & 1 == 1]
     row, hit = _lists(batch["hits"])
-    start = at[row] + (hit >> 1)
-    return arrays.covered(int(at[-1]), np.concatenate((low, start)), np.concatenate((high, start)) + w.length)
+    hit = at[row] + (hit >> 1)
+    starts, ends = np.concatenate((low, last - w.step + 1, hit)), np.concatenate((high, last, hit))
+    return arrays.covered(int(at[-1]), starts, ends + w.length)

@@ -51,7 +51,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_column: str = "
             columns = [batch["row"], *counts, kept.cast(pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return found.select("text", "row", "marks", "hits").mapInArrow(run, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
+    return found.mapInArrow(run, schema).select("row.*", "n_bytes", "n_removed", "n_spans", "kept")
 
 
 def repeated_bytes_digest(spark: SparkSession, data_dir: str) -> DataFrame:
