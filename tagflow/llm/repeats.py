@@ -7,7 +7,7 @@ consecutive symbols (bytes or words) of one document. The search narrows down in
    windows sample equal seeds, so a window whose sampled seed has no equal is unique.
 2. **Context.** Each sampled seed also has the hash of all windows around it. Where the whole
    context occurred earlier, so did each of these windows.
-3. **Groups.** Of the windows that are left, at the edges of repeated passages, up to eight
+3. **Groups.** Of the windows that are left, at the edges of repeated passages, some
    neighbours are compared at once: by what they have in common, then by their whole context.
 4. **Rest.** Windows that no rule has decided are compared by their own hash.
 
@@ -50,7 +50,7 @@ class Windows:
     @property
     def step(self) -> int:
         """Neighbouring windows that are compared at once."""
-        return max(1, min(8, self.length // 4))
+        return -(-self.length // 8)
 
     def symbols(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A value for each symbol of a slice of documents, and where each document starts."""
