@@ -24,7 +24,7 @@ from tagflow.llm import arrays
 #: Bytes that the rolling hash sees, and one cut in so many bytes.
 WINDOW, SPACING = 16, 1024
 #: Words that a worker keeps encoded, and bytes of chunks, before it starts afresh.
-KEPT_WORDS, KEPT_BYTES = 400_000, 32 << 20
+KEPT_WORDS, KEPT_BYTES = 150_000, 16 << 20
 
 #: Token ids (little-endian, 4 bytes each) and the text that they decode to.
 Encoded = tuple[bytes, str]

@@ -32,7 +32,7 @@ _PIECES = regex.compile(
 #: Characters of a long text that are counted at a time.
 CHUNK = 1 << 16
 #: Counts of words, transitions and pairs that a worker keeps before it starts afresh.
-KEPT = 1_000_000
+KEPT = 400_000
 
 
 def _byte_letters() -> dict[str, int]:
