@@ -105,9 +105,3 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of `size` places lie in one of the ranges from `starts` up to `ends`."""
     steps = np.bincount(starts, minlength=size + 1)[: size + 1] - np.bincount(ends, minlength=size + 1)[: size + 1]
     return np.cumsum(steps[:size]) > 0
-
-
-def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of the runs of true places."""
-    edge = np.diff(np.concatenate(([0], mask.astype(np.int8), [0])))
-    return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagflow.session import ensure_checkpoint_dir
 
 #: Documents that one task sorts at a time.
-ROWS_PER_RANGE = 1_000_000
+ROWS_PER_RANGE = 100_000
 
 
 def word_count(text: str) -> Column:
