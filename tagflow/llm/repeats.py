@@ -162,7 +162,8 @@ def _first_seen(w: Windows, rows: DataFrame) -> DataFrame:
     # The first place of a key repeats nothing. It is needed only to decide others.
     by_key, place = Window.partitionBy("key"), F.struct("doc", "place")
     rows = rows.select("*", full.alias("full"), (F.min(place).over(by_key) < place).alias("later"))
-    wanted = F.max(~F.col("full") & ((F.col("state") == _OPEN) | F.col("later"))).over(by_key)
+    # An open row counts even if it is full itself: it may speak for others of its slice.
+    wanted = F.max((F.col("state") == _OPEN) | (~F.col("full") & F.col("later"))).over(by_key)
     state = F.when(F.col("full"), _EARLIER).when(wanted, _OPEN)
     return rows.select("doc", "place", state.alias("state")).where("state > 0")
 

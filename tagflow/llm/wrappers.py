@@ -23,7 +23,7 @@ from tagflow.llm import arrays
 from tagflow.session import ensure_checkpoint_dir
 
 #: Pages of a host that its wrapper is learned from, at most, and at least.
-PAGES, LEAST_PAGES = 4, 3
+PAGES, LEAST_PAGES = 8, 3
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a line of text.
