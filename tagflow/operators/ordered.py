@@ -8,74 +8,55 @@ window then runs per (key, bucket), and the first (last) record of a bucket take
 previous (next) record from the last (first) record of the neighbouring non-empty bucket,
 carried over through a table with one row per bucket of a hot key.
 
-The hot-key table holds at most ``records / per_task`` rows, so it is checked against that
-bound before it is broadcast.
+The hot-key table stays a DataFrame of at most about ``records / per_task`` rows; adaptive
+execution decides how to join it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from tagflow.session import ensure_checkpoint_dir
 
 # Records of one key a single task may take in a window before the key is split.
 DEFAULT_PER_TASK = 2_000_000
-# Hot keys that may be split in one job; with the default per-task budget this covers logs
-# of up to 2e11 records where every hot key sits just above the budget.
-MAX_HOT_KEYS = 100_000
-# The per-bucket carry table is broadcast only up to this many rows (buckets of hot keys);
-# beyond it the carry is joined by a shuffle.
-MAX_BROADCAST_BUCKETS = 1_000_000
 # Hot keys are found on a sample holding about this many records of a key at the budget.
 SAMPLED_RECORDS_AT_BUDGET = 10_000
 
 
-def hot_keys(log: DataFrame, key: str, order: str = "seq", per_task: int = DEFAULT_PER_TASK,
-             max_hot: int | None = None) -> DataFrame | None:
+def hot_keys(log: DataFrame, key: str, order: str = "seq",
+             per_task: int = DEFAULT_PER_TASK) -> DataFrame | None:
     """Keys with more than ``per_task`` records (estimated on a sample), with their bucket
     width; None when none.
 
-    Columns: ``key, _lo, _w, _nb`` (first order value, bucket width, bucket count). The
-    table holds at most ``max_hot`` rows (the hottest keys), so it may be broadcast.
+    Columns: ``key, _lo, _w, _nb`` (first order value, bucket width, bucket count).
     """
     # A key at the budget keeps about SAMPLED_RECORDS_AT_BUDGET records in the sample, so it
     # is found reliably while the statistics shuffle stays a small fraction of the log.
     # Buckets only split work: an estimate that is off changes how a key is split, never
     # the result.
-    max_hot = MAX_HOT_KEYS if max_hot is None else max_hot
     fraction = min(1.0, SAMPLED_RECORDS_AT_BUDGET / per_task)
     sampled = log.sample(False, fraction, seed=17) if fraction < 1.0 else log
-    stats = (sampled.groupBy(key)
-             .agg((F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("_n"),
-                  F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-             .where(F.col("_n") > per_task))
-    # Only the hottest ``max_hot`` keys are split; any further key over the budget keeps a
-    # plain window (still exact, just not split).
-    rows = stats.orderBy(F.col("_n").desc()).limit(max_hot).collect()
-    if not rows:
-        return None
-    spark: SparkSession = log.sparkSession
-    out = []
-    for r in rows:
-        buckets = -(-r["_n"] // per_task)
-        width = max(1, (r["_hi"] - r["_lo"]) // buckets + 1)
-        out.append((r[key], r["_lo"], width, buckets))
-    key_type = log.schema[key].dataType
-    schema = T.StructType([T.StructField(key, key_type), T.StructField("_lo", T.LongType()),
-                           T.StructField("_w", T.LongType()), T.StructField("_nb", T.LongType())])
-    return spark.createDataFrame(out, schema)
+    ensure_checkpoint_dir(log.sparkSession)
+    hot = (sampled.groupBy(key)
+           .agg((F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("_n"),
+                F.min(order).alias("_lo"), F.max(order).alias("_hi"))
+           .where(F.col("_n") > per_task)
+           .withColumn("_nb", F.ceil(F.col("_n") / per_task))
+           .select(key, "_lo", F.expr("(_hi - _lo) div _nb + 1").alias("_w"), "_nb")
+           .checkpoint())
+    return None if hot.isEmpty() else hot
 
 
 def _carry_join(x: DataFrame, carry: DataFrame, key: str, hot: DataFrame) -> DataFrame:
-    """Join the per-bucket carry table, broadcasting it only below its size bound."""
-    buckets = hot.agg(F.sum("_nb")).first()[0] or 0
-    side = F.broadcast(carry) if buckets <= MAX_BROADCAST_BUCKETS else carry
-    return x.join(side, [key, "_b"], "left")
+    """Join the carry table, which has a row per bucket of a hot key."""
+    return x.join(carry, [key, "_b"], "left")
 
 
 def _bucketed(log: DataFrame, key: str, order: str, hot: DataFrame) -> DataFrame:
     b = F.coalesce(F.floor((F.col(order) - F.col("_lo")) / F.col("_w")).cast("long"), F.lit(0).cast("long"))
-    return (log.join(F.broadcast(hot), key, "left").withColumn("_b", b).drop("_lo", "_w", "_nb"))
+    return (log.join(hot, key, "left").withColumn("_b", b).drop("_lo", "_w", "_nb"))
 
 
 def distinct_in_buckets(log: DataFrame, key: str, order: str, hot: DataFrame | None) -> DataFrame:

@@ -160,7 +160,7 @@ def band_join_buckets(records: int, keys: int) -> int:
     record meets about ``versions_in_group / B`` extra candidates. B near the mean number
     of versions per establishment keeps both linear in the input.
     """
-    return int(max(1, min(1 << 16, records // max(1, keys))))
+    return int(max(1, records // max(1, keys)))
 
 
 def identifier_status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,8 @@ def work_root(spark: SparkSession) -> str:
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     key = id(spark.sparkContext)
     if key not in _local_root:
         local = tempfile.mkdtemp(prefix="tagflow-")

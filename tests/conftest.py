@@ -1,10 +1,7 @@
-import math
 import os
 import sys
 import tempfile
-from datetime import datetime
 
-import duckdb
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -28,33 +25,3 @@ def data_root():
 @pytest.fixture
 def tmp_dir():
     return tempfile.mkdtemp(prefix="tagflow-test-")
-
-
-def duck_for(data_dir, tables=("estab_log", "tag_log", "json_lines", "wire_records",
-                               "registry_schemas")):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
-    if isinstance(v, datetime):
-        return v.replace(tzinfo=None).isoformat()
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v).hex()
-    if hasattr(v, "asDict"):
-        return tuple((k, norm(x)) for k, x in v.asDict().items())
-    if isinstance(v, dict):
-        return tuple((k, norm(x)) for k, x in v.items())
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def bag(rows):
-    """Rows as a sorted list of normalized tuples (a multiset)."""
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)

@@ -3,7 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import bag
+from rows import bag
 from tagflow.operators.ordered import hot_keys, with_next_order, with_previous
 from tagflow.sources.logs import tag_log, valid_tags
 
@@ -28,32 +28,14 @@ def test_split_hot_keys_match_plain_window(spark, data_root):
     assert bag(got_next.select(*cols, "next").collect()) == bag(want.select(*cols, "next").collect())
 
 
-def test_hot_keys_bound(spark, data_root):
+def test_no_hot_keys(spark, data_root):
     log = valid_tags(tag_log(spark, f"{data_root}/sf0.001"))
     counts = {r["id"]: r["count"] for r in log.groupBy("id").count().collect()}
-    hot = hot_keys(log, "id", "seq", per_task=1, max_hot=2).collect()
-    assert len(hot) == 2
-    assert sorted(counts[r["id"]] for r in hot) == sorted(counts.values())[-2:]
+    hot = hot_keys(log, "id", "seq", per_task=1).collect()
+    assert {r["id"] for r in hot} == {k for k, n in counts.items() if n > 1}
     assert hot_keys(log, "id", "seq", per_task=10 ** 9) is None
 
 
-def test_split_with_capped_hot_keys_still_exact(spark, data_root):
-    log = valid_tags(tag_log(spark, f"{data_root}/odd"))
-    fields = ["placa"]
-    want = plain(log, "id", fields).select("id", "seq", "prev", "next")
-    import tagflow.operators.ordered as ordered
-
-    old = ordered.MAX_HOT_KEYS
-    ordered.MAX_HOT_KEYS = 3
-    try:
-        got_prev = with_previous(log, "id", fields, "seq", "prev", per_task=3)
-        got_next = with_next_order(log, "id", "seq", "next", per_task=3)
-    finally:
-        ordered.MAX_HOT_KEYS = old
-    assert bag(got_prev.select("id", "seq", "prev").collect()) == bag(want.select("id", "seq", "prev").collect())
-    assert bag(got_next.select("id", "seq", "next").collect()) == bag(want.select("id", "seq", "next").collect())
-
-
 def test_sampled_detection_finds_a_hot_key(spark):
     """One key with 30000 records (made up) against a budget of 20000 sampled at 50%."""
     from pyspark.sql import functions as F

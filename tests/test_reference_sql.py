@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import bag, duck_for
+from rows import bag, duck_for
 from tagflow.plans import establishments as E
 from tagflow.plans import feeds as FD
 from tagflow.plans import identifiers as I

@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import bag
+from rows import bag
 from tagflow.plans import establishments as E
 from tagflow.plans import identifiers as I
 from tagflow.plans import ingest as G
@@ -239,12 +239,16 @@ def test_wire_fed_jobs_resume(spark, landing, data_root, tmp_path):
     assert bag(got3.collect()) == bag(W.status_from_wire(spark, d).collect())
 
 
-def test_keep_keys_filter_and_semi_join_agree(spark, monkeypatch):
+def test_keep_keys(spark):
     rows = spark.createDataFrame([(i, i % 7) for i in range(100)], "id long, codGrupoEc long")
     keys = spark.createDataFrame([(1,), (3,), (3,), (5,)], "codGrupoEc long")
-    small = sorted(r["id"] for r in joins.keep_keys(rows, keys, "codGrupoEc").collect())
-    monkeypatch.setattr(joins, "MAX_TOUCHED_GROUPS", 1)
-    large = sorted(r["id"] for r in joins.keep_keys(rows, keys, "codGrupoEc").collect())
-    assert small == large == sorted(i for i in range(100) if i % 7 in (1, 3, 5))
+    kept = sorted(r["id"] for r in joins.keep_keys(rows, keys, "codGrupoEc").collect())
+    assert kept == sorted(i for i in range(100) if i % 7 in (1, 3, 5))
     empty = spark.createDataFrame([], "codGrupoEc long")
     assert joins.keep_keys(rows, empty, "codGrupoEc").count() == 0
+
+
+def test_group_history_types(spark, data_root):
+    kinds = dict(tables.stream_group_history(spark, f"{data_root}/sf0.001").dtypes)
+    assert kinds["codGrupoEc"] == "bigint"
+    assert "codGrupoEc:bigint" in kinds["Ecs"]

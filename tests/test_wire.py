@@ -1,12 +1,15 @@
 """Registry-framed Avro: Spark-side encoding against a plain Python encoder, and decoding of
 good and broken values. All records and byte strings are made up for the tests."""
 
+import json
+import os
 import struct
 
 import pytest
 from pyspark.sql import functions as F
 
 from tagflow.functions.binary import avro_long, big_endian
+from tagflow.plans import wire as W
 from tagflow.schemas import ESTAB_FIELDS, ESTAB_TOPIC, TAG_TOPIC
 from tagflow.sources.wire import Malformed, decode_record, decode_wire, encode_value, key_bytes
 
@@ -182,3 +185,22 @@ def test_json_to_wire_decodes_to_ingested_records(spark, data_root):
         "bloqueioTemp", "bloqueioSaldo", "codGrupoEc")
     assert sorted(map(tuple, back_e.collect())) == sorted(map(tuple, estabs.collect()))
     assert sorted(map(tuple, back_t.collect())) == sorted(map(tuple, tags.collect()))
+
+
+def test_avro_files_require_every_field(spark, tmp_path):
+    from tagflow.schemas import RECORDS
+    from tagflow.sources.logs import estab_log, tag_log
+
+    def required(schema):
+        if isinstance(schema, dict) and schema["type"] == "record":
+            return all(not isinstance(f["type"], list) and required(f["type"]) for f in schema["fields"])
+        return not isinstance(schema, dict) or required(schema["items"])
+
+    data = os.environ["TEST_DATA_DIR"] + "/sf0.001"
+    for name, rows in W.record_datasets(estab_log(spark, data), tag_log(spark, data)).items():
+        W.write_avro(rows.limit(20).coalesce(1), out := str(tmp_path / name), name)
+        raw = next(tmp_path.joinpath(name).glob("*.avro")).read_bytes()
+        start = raw.index(b'{"type":"record"')
+        stored, _ = json.JSONDecoder().raw_decode(raw[start:].decode("utf-8", "replace"))
+        assert stored["name"] == name and [f["name"] for f in stored["fields"]] == RECORDS[name].names
+        assert required(stored), out
