@@ -155,7 +155,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
         F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), "_query"
     )
     by_chance = (F.xxhash64("id", F.lit(1)), F.col("id"))
-    sample = _matrix(rows.select("vector").orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()["vector"])
+    # Rows above a hash that leaves somewhat more than the sample stay where they are.
+    share = min(1.0, 1.2 * SAMPLE / max(1, rows.count()))
+    some = F.shiftrightunsigned(F.xxhash64("vector"), 1) <= int(share * ((1 << 63) - 1024))
+    sample = _matrix(rows.select("vector").where(some).orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()["vector"])
     tree = Tree(_unit(sample)) if len(sample) else Tree(sample)
     queries = rows.where("_query").groupBy("id").agg(F.min("vector").alias("vector"))
     visits = _calibrated(rows, tree, queries.orderBy(*by_chance).limit(CALIBRATION).toArrow(), k, recall)
@@ -195,7 +198,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     lookup = F.create_map(*(F.lit(int(x)) for pair in sizes.items() for x in pair)) if sizes else F.create_map(F.lit(0), F.lit(0))
     count = F.coalesce(F.element_at(lookup, F.col("leaf").cast("int")), F.lit(1))
     asked = queries.select("id", "vector").repartition("id").mapInArrow(sought, "leaf long, id long, vector array<double>")
-    pairs = blocks(leaves, "row", BLOCK, count).join(blocks(asked, "query", BLOCK // 4, count), "leaf")
+    # Spark takes lists of vectors for far smaller than they are and would broadcast them.
+    pairs = blocks(leaves, "row", BLOCK, count).hint("merge").join(blocks(asked, "query", BLOCK // 4, count), "leaf")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
