@@ -174,19 +174,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     sizes = {r["leaf"]: r["count"] for r in leaves.groupBy("leaf").count().collect()}  # a row for each leaf of the tree
 
     def sought(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query once for every leaf that it visits, a query at a time to keep batches small."""
         for batch in batches:
-            x, leaf, row = _unit(_matrix(batch["vector"])) if batch.num_rows else (), [], []
-            for n, q in enumerate(x):
-                seen = rows_seen = 0
-                for found in shared.value.visits(q):
-                    if seen >= visits and rows_seen > k:
+            for n, q in enumerate(_unit(_matrix(batch["vector"])) if batch.num_rows else ()):
+                leaves, seen = [], 0
+                for leaf in shared.value.visits(q):
+                    if len(leaves) >= visits and seen > k:
                         break
-                    seen, rows_seen = seen + 1, rows_seen + sizes.get(found, 0)
-                    leaf.append(found)
-                    row.append(n)
-            if row:
-                some = batch.take(pa.array(row))
-                yield pa.RecordBatch.from_pydict({"leaf": pa.array(leaf, pa.int64()), "id": some["id"], "vector": some["vector"]})
+                    leaves.append(leaf)
+                    seen += sizes.get(leaf, 0)
+                one = batch.take(pa.array([n] * len(leaves)))
+                yield pa.RecordBatch.from_pydict({"leaf": pa.array(leaves, pa.int64()), "id": one["id"], "vector": one["vector"]})
 
     def blocks(frame: DataFrame, name: str, size: int, counts: Column) -> DataFrame:
         """Rows of a leaf in blocks of about `size`, by a hash of their id."""
