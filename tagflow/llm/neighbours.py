@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 #: Vectors that the tree is trained on, and queries that set the number of visits, at most.
 SAMPLE, CALIBRATION = 20_000, 256
-#: Children of a tree node, vectors of the sample in a leaf, and rows in a block.
-BRANCHES, LEAF, BLOCK = 16, 40, 4096
+#: Children of a tree node, vectors of the sample in a leaf at most, and rows in a block. Smaller
+#: leaves hardly lower the share of rows that a search compares, but send a query to many more of them.
+BRANCHES, LEAF, BLOCK = 16, 200, 4096
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
