@@ -86,7 +86,7 @@ def with_previous(log: DataFrame, key: str, fields: list[str], order: str = "seq
     x = parts.withColumn(name, F.lag(row).over(_window(key, order, hot)))
     if hot is None:
         return x
-    tails = (parts.join(F.broadcast(hot.select(key)), key, "left_semi")
+    tails = (parts.join(hot.select(key), key, "left_semi")
              .groupBy(key, "_b").agg(F.max_by(row, F.col(order)).alias("_tail")))
     carry = (tails.withColumn("_carry", F.lag("_tail").over(Window.partitionBy(key).orderBy("_b")))
              .select(key, "_b", "_carry"))
@@ -103,7 +103,7 @@ def with_next_order(log: DataFrame, key: str, order: str = "seq", name: str = "n
     x = parts.withColumn(name, F.lead(order).over(_window(key, order, hot)))
     if hot is None:
         return x
-    heads = (parts.join(F.broadcast(hot.select(key)), key, "left_semi")
+    heads = (parts.join(hot.select(key), key, "left_semi")
              .groupBy(key, "_b").agg(F.min(order).alias("_head")))
     carry = (heads.withColumn("_carry", F.lead("_head").over(Window.partitionBy(key).orderBy("_b")))
              .select(key, "_b", "_carry"))
@@ -111,3 +111,18 @@ def with_next_order(log: DataFrame, key: str, order: str = "seq", name: str = "n
             .withColumn(name, F.coalesce(F.col(name), F.col("_carry")))
             .drop("_carry", "_b"))
 
+
+def with_position(log: DataFrame, key: str, order: str = "seq", name: str = "position",
+                  per_task: int = DEFAULT_PER_TASK) -> DataFrame:
+    """Each distinct record with its place among its key's records, from 1 without gaps."""
+    hot = hot_keys(log, key, order, per_task)
+    parts = distinct_in_buckets(log, key, order, hot)
+    x = parts.withColumn(name, F.row_number().over(_window(key, order, hot)).cast("long"))
+    if hot is None:
+        return x
+    sizes = parts.join(hot.select(key), key, "left_semi").groupBy(key, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carry = sizes.select(key, "_b", F.sum("_n").over(earlier).alias("_carry"))
+    return (_carry_join(x, carry, key, hot)
+            .withColumn(name, F.col(name) + F.coalesce(F.col("_carry"), F.lit(0)))
+            .drop("_carry", "_b"))

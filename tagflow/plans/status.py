@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagflow.functions.records import enabled
 from tagflow.operators.joins import join_group_members, status_columns, status_rows
 from tagflow.operators.logs import versions
-from tagflow.plans.establishments import enabled_estabs, members_by_group
+from tagflow.plans.establishments import current_estabs, enabled_estabs, members_by_group
 from tagflow.plans.identifiers import current_tags
 from tagflow.plans.sql import (
     CURRENT_ESTABS,
@@ -110,6 +110,24 @@ JOIN (SELECT codGrupoEc, count(*) AS establishments FROM enabled_estabs GROUP BY
   ON t.codGrupoEc = e.codGrupoEc"""
 
 
+def unserved_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current tags whose group has no enabled establishment, so that none accepts them.
+
+    ``establishments`` counts those that name the group at present, enabled or not.
+    """
+    tags = current_tags(tag_log(spark, data_dir), ["seq", "id", "codGrupoEc", "ativo"])
+    groups = (current_estabs(estab_log(spark, data_dir)).groupBy("codGrupoEc")
+              .agg(F.count(F.lit(1)).alias("establishments"), F.count_if(enabled()).alias("_open")))
+    return (tags.join(groups, "codGrupoEc", "left").where(F.coalesce("_open", F.lit(0)) == 0)
+            .select("id", "codGrupoEc", "ativo", F.coalesce("establishments", F.lit(0)).alias("establishments")))
+
+
+UNSERVED_TAGS_SQL = with_ctes(VALID_ESTABS, CURRENT_ESTABS, ENABLED_ESTABS, VALID_TAGS, CURRENT_TAGS) + """
+SELECT id, codGrupoEc, ativo,
+       (SELECT count(*) FROM current_estabs e WHERE e.codGrupoEc = t.codGrupoEc) AS establishments
+FROM current_tags t WHERE codGrupoEc NOT IN (SELECT codGrupoEc FROM enabled_estabs)"""
+
+
 # ---- as-of ---------------------------------------------------------------------------------
 
 def status_as_of(estabs_log: DataFrame, tags_log: DataFrame, buckets: int | None = None) -> DataFrame:

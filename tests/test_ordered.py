@@ -4,7 +4,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rows import bag
-from tagflow.operators.ordered import hot_keys, with_next_order, with_previous
+from tagflow.operators.ordered import hot_keys, with_next_order, with_position, with_previous
 from tagflow.sources.logs import tag_log, valid_tags
 
 
@@ -27,6 +27,10 @@ def test_split_hot_keys_match_plain_window(spark, data_root):
     assert bag(got_prev.select(*cols, "prev").collect()) == bag(want.select(*cols, "prev").collect())
     assert bag(got_next.select(*cols, "next").collect()) == bag(want.select(*cols, "next").collect())
 
+    places = want.withColumn("position", F.row_number().over(Window.partitionBy("id").orderBy("seq"))).select(*cols, "position")
+    got = with_position(log, "id", per_task=3).select(*cols, "position")
+    assert bag(got.collect()) == bag(places.collect())
+
 
 def test_no_hot_keys(spark, data_root):
     log = valid_tags(tag_log(spark, f"{data_root}/sf0.001"))

@@ -5,6 +5,7 @@ import pytest
 from rows import bag, duck_for
 from tagflow.plans import establishments as E
 from tagflow.plans import feeds as FD
+from tagflow.plans import history as H
 from tagflow.plans import identifiers as I
 from tagflow.plans import ingest as G
 from tagflow.plans import status as S
@@ -15,6 +16,9 @@ JOBS = {
     "status_by_code": (S.status_by_code, S.STATUS_BY_CODE_SQL),
     "status_fanout_by_group": (S.status_fanout_by_group, S.STATUS_FANOUT_BY_GROUP_SQL),
     "identifier_status_as_of": (S.identifier_status_as_of, S.IDENTIFIER_STATUS_AS_OF_SQL),
+    "unserved_tags": (S.unserved_tags, S.UNSERVED_TAGS_SQL),
+    "status_history": (H.status_history, H.STATUS_HISTORY_SQL),
+    "group_history_paged": (H.group_history_paged, H.GROUP_HISTORY_PAGED_SQL),
     "latest_establishment": (E.latest_establishment, E.LATEST_ESTABLISHMENT_SQL),
     "enabled_establishments": (E.enabled_establishments, E.ENABLED_ESTABLISHMENTS_SQL),
     "enabled_log_records": (E.enabled_log_records, E.ENABLED_LOG_RECORDS_SQL),
@@ -91,3 +95,18 @@ def test_merge_changes_twice_gives_enabled_table(spark, data_root, tmp_path):
     merged = E.merge_enabled_changes_into(spark, root, batch)
     want = E.enabled_establishments(spark, data_dir).select(*E.MERGED_COLS)
     assert bag(merged.collect()) == bag(want.collect())
+
+
+def test_compacted_logs_keep_later_states(spark, data_root, tmp_path):
+    from tagflow.sources.logs import estab_log, tag_log
+
+    data_dir, out = f"{data_root}/odd", str(tmp_path / "compacted")
+    e, t = estab_log(spark, data_dir), tag_log(spark, data_dir)
+    cut, later = (int(x) for x in t.approxQuantile("seq", [0.5, 0.8], 0.01))
+    kept = H.write_compacted_logs(spark, data_dir, out, cut)
+    assert kept.count() < e.count() + t.count()
+    again = H.write_compacted_logs(spark, out, str(tmp_path / "again"), cut)
+    assert bag(again.collect()) == bag(kept.collect())
+    for at in (cut, later):
+        small = S.status_at(estab_log(spark, out), tag_log(spark, out), at)
+        assert bag(small.collect()) == bag(S.status_at(e, t, at).collect())
