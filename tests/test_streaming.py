@@ -6,14 +6,14 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from rows import bag
+from rows import bag, duck_for
 from tagflow.plans import establishments as E
 from tagflow.plans import identifiers as I
 from tagflow.plans import ingest as G
 from tagflow.plans import status as S
 from tagflow.plans import wire as W
 from tagflow.schemas import ESTAB_LOG, JSON_LINES, STATUS_COLS, TAG_LOG, WIRE_RECORDS
-from tagflow.streaming import changes, ingest, joins, sinks, tables
+from tagflow.streaming import changes, corrections, ingest, joins, sinks, tables
 from tagflow.streaming.runner import run_until_done
 
 SLICES = 4
@@ -168,10 +168,46 @@ def test_as_of_stream_resume(spark, landing, data_root, tmp_path):
     run_twice(spark, landing, ["estab", "tag"], lambda: joins.start_identifier_status_as_of(
         joins.both_logs(landing.stream(spark, "estab", ESTAB_LOG),
                         landing.stream(spark, "tag", TAG_LOG)), root, ck))
-    got = spark.read.parquet(f"{root}/out").select(*joins.AS_OF_COLS)
+    joins.release_held(spark, root)
+    got = joins.emitted_status(spark, root)
     assert bag(got.collect()) == bag(S.identifier_status_as_of(spark, f"{data_root}/sf0.001").collect())
 
 
+@pytest.mark.parametrize("ahead", ["estab", "tag"])
+def test_as_of_stream_with_one_log_ahead_and_copies(spark, landing, data_root, tmp_path, ahead):
+    """One log is read to its end before the other starts; a tag file lands twice."""
+    root, ck = str(tmp_path / "root"), str(tmp_path / "ck")
+    behind = "tag" if ahead == "estab" else "estab"
+    for name in ("estab", "tag"):
+        landing.land(name, 0)
+    copy = (f"{landing.root}/tag/part-900.parquet", landing.parts["tag"][1][1])
+    for name in (ahead, behind):
+        landing.land(name, SLICES)
+        if name == behind:
+            pq.write_table(copy[1], copy[0])
+        run_until_done(joins.start_identifier_status_as_of(
+            joins.both_logs(landing.stream(spark, "estab", ESTAB_LOG), landing.stream(spark, "tag", TAG_LOG)), root, ck))
+    joins.release_held(spark, root)
+    want = S.identifier_status_as_of(spark, f"{data_root}/sf0.001")
+    assert bag(joins.emitted_status(spark, root).collect()) == bag(want.collect())
+
+
+def test_changes_are_corrected_when_records_land_late(spark, data_root, tmp_path):
+    """Arrivals in several micro-batches, stopped halfway; the last file repeats the first."""
+    src, folder = f"{data_root}/odd", str(tmp_path / "arrivals")
+    table = pq.read_table(f"{src}/estab_arrivals.parquet").sort_by("landed")
+    os.makedirs(folder)
+    step = len(table) // 4 + 1
+    root, ck = str(tmp_path / "root"), str(tmp_path / "ck")
+    for files in ((0, 1), (2, 3, 0)):
+        for n, i in enumerate(files):
+            pq.write_table(table.slice(i * step, step), f"{folder}/part-{files[0]}{n}.parquet")
+        stream = spark.readStream.schema(corrections.ARRIVALS).option("maxFilesPerTrigger", 1).parquet(folder)
+        run_until_done(corrections.start_corrected_changes(stream, root, ck))
+    want = duck_for(src, ["estab_arrivals"]).execute(corrections.ENABLED_CHANGES_OF_ARRIVALS_SQL).fetchall()
+    assert bag(corrections.corrected_changes(spark, root).collect()) == bag(want)
+
+
 def test_sinks_resume(spark, landing, data_root, tmp_path):
     d = f"{data_root}/sf0.001"
     out, ck = str(tmp_path / "replay"), str(tmp_path / "ck1")
