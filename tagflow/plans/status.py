@@ -8,7 +8,7 @@ a cut and now.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.records import enabled
@@ -212,40 +212,43 @@ def _states(log: DataFrame, cols: list[str], cut: int) -> DataFrame:
         F.max_by(row, F.col("seq")).alias("a"))
 
 
+def _enabled_codes(estabs_log: DataFrame, cut: int) -> DataFrame:
+    """Enabled establishments per group and business code: how many at the cut, how many now."""
+    def counted(side: str, at_cut: int) -> Column:
+        return F.struct(F.col(f"{side}.codGrupoEc").alias("_g"), F.col(f"{side}.CodEc").alias("CodEc"),
+                        F.col(f"{side}.liberadoOperacao").alias("_on"),
+                        F.lit(at_cut).alias("_b"), F.lit(1 - at_cut).alias("_a"))
+
+    states = _states(valid_estabs(estabs_log), ["CodEc", "liberadoOperacao", "codGrupoEc"], cut)
+    return (states.select(F.inline(F.array(counted("b", 1), counted("a", 0))))
+            .where(F.col("_on") == 1)
+            .groupBy("_g", "CodEc").agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a")))
+
+
 def status_changes_between(estabs_log: DataFrame, tags_log: DataFrame, cut: int) -> DataFrame:
     """Status rows whose number of copies differs between the cut and now, with both counts.
 
-    Each log is reduced once to every id's record at the cut and now. Only tags whose record
-    changed and groups whose enabled establishments changed can have different rows, so
-    only that scope is joined on either side; everything else is equal by construction.
+    A tag that is the same at both points meets only the business codes of its group whose
+    number of establishments changed. A tag that changed meets all codes of its old group
+    as it was and all codes of its new group as it is. Rows that cannot differ are never built.
     """
-    e_cols = ["seq", "CodEc", "liberadoOperacao", "codGrupoEc"]
-    t_cols = ["seq", "tipoIdent", "dataAlteracao", "placa", "ativo", "bloqueioSaldo", "codGrupoEc"]
-    e = _states(valid_estabs(estabs_log), e_cols, cut)
-    t = _states(valid_tags(tags_log), t_cols, cut)
-    e_changed = e.where(~F.col("b").eqNullSafe(F.col("a")))
-    enabled_in = (lambda side: F.col(f"{side}.liberadoOperacao") == 1)
-    groups = (e_changed.where(enabled_in("b")).select(F.col("b.codGrupoEc").alias("codGrupoEc"))
-              .unionByName(e_changed.where(enabled_in("a"))
-                           .select(F.col("a.codGrupoEc").alias("codGrupoEc")))
-              .distinct())
-    t_changed = t.where(~F.col("b").eqNullSafe(F.col("a"))).select("id")
-
-    def side_rows(side: str, name: str) -> DataFrame:
-        tags = (t.where(F.col(side).isNotNull())
-                .select("id", *[F.col(f"{side}.{c}").alias(c) for c in t_cols[1:]]))
-        scoped = (tags.join(groups.withColumn("_g", F.lit(True)), "codGrupoEc", "left")
-                  .join(t_changed.withColumn("_t", F.lit(True)), "id", "left")
-                  .where(F.col("_g").isNotNull() | F.col("_t").isNotNull()))
-        estabs = (e.where(F.col(side).isNotNull() & enabled_in(side))
-                  .select(F.col(f"{side}.codGrupoEc").alias("codGrupoEc"),
-                          F.col(f"{side}.CodEc").alias("CodEc")))
-        return status_rows(scoped, estabs).groupBy(*STATUS_COLS).agg(F.count(F.lit(1)).alias(name))
-
-    both = side_rows("b", "before").join(side_rows("a", "after"), STATUS_COLS, "full_outer")
-    return (both.select(*STATUS_COLS,
-                        F.coalesce("before", F.lit(0)).alias("before"),
-                        F.coalesce("after", F.lit(0)).alias("after"))
+    codes = _enabled_codes(estabs_log, cut)
+    cols = ["tipoIdent", "dataAlteracao", "placa", "ativo", "bloqueioSaldo", "codGrupoEc"]
+
+    def version(side: str, was: bool, now: bool) -> Column:
+        return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in cols],
+                        F.lit(was).alias("_was"), F.lit(now).alias("_is"))
+
+    versions = (F.when(F.col("b").eqNullSafe(F.col("a")), F.array(version("a", True, True)))
+                .otherwise(F.array(version("b", True, False), version("a", False, True))))
+    tags = _states(valid_tags(tags_log), cols, cut).select("id", F.inline(versions))
+    differs = ~(F.col("_was") & F.col("_is")) | (F.col("_b") != F.col("_a"))
+    rows = tags.join(codes, (F.col("codGrupoEc") == F.col("_g")) & differs).select(
+        *status_columns(),
+        F.when(F.col("_was"), F.col("_b")).otherwise(0).alias("before"),
+        F.when(F.col("_is"), F.col("_a")).otherwise(0).alias("after"))
+    return (rows.groupBy(*STATUS_COLS)
+            .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
             .where(F.col("before") != F.col("after")))
 
 
