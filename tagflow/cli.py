@@ -3,7 +3,8 @@
     python -m tagflow.cli JOB DATA_DIR OUT_DIR [--master local[8]]
 
 Output is written as a keyed log (see :mod:`tagflow.sources.keyed_log`) when the job has a
-key, otherwise as plain Parquet. ``python -m tagflow.cli --list`` prints the jobs.
+key, otherwise as plain Parquet. Jobs with several outputs (typed tables, a quarantine, topic
+records) write each into its own folder under OUT_DIR. ``python -m tagflow.cli --list`` prints the jobs.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from tagflow.plans import identifiers as ident
 from tagflow.plans import ingest, status, wire
 from tagflow.session import build_session
 from tagflow.sources.keyed_log import write_keyed_log
+from tagflow.sources.logs import table_path
 
 def feeds_identifiers(spark, data_dir):
     """Valid tag records keyed by group."""
@@ -41,10 +43,24 @@ JOBS = {
     "identifiers_by_group_feed": (feeds_identifiers, "key", "seq"),
     "identifier_versions": (ident.identifier_versions, "id", "valid_from"),
     "collapse_repeats": (ident.collapse_repeats, "id", "seq"),
-    "json_ingest": (ingest.json_ingest, None, None),
     "log_validation": (ingest.log_validation, None, None),
-    "wire_decode": (wire.wire_decode, None, None),
-    "status_to_wire": (wire.status_to_wire, None, None),
+    "status_to_wire": (wire.status_to_wire, "key", "value"),
+}
+
+
+def write_json_ingest(spark, data_dir, out_dir):
+    """Typed records and the quarantine of a data folder's producer lines."""
+    ingest.write_json_ingest(spark, table_path(data_dir, "json_lines"), out_dir)
+
+
+# job name -> function of (spark, data_dir, out_dir) that writes several outputs.
+WRITERS = {
+    "json_ingest": write_json_ingest,
+    "json_to_wire": ingest.write_json_to_wire,
+    "status_from_json": ingest.write_status_from_json,
+    "status_from_wire": wire.write_status_from_wire,
+    "wire_decode": wire.write_wire_decode,
+    "wire_encode": wire.write_wire_encode,
 }
 
 
@@ -57,12 +73,15 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--list", action="store_true")
     a = p.parse_args(argv)
     if a.list or not a.job:
-        print("\n".join(sorted(JOBS)))
+        print("\n".join(sorted({**JOBS, **WRITERS})))
         return 0
-    if a.job not in JOBS or not a.data_dir or not a.out_dir:
+    if a.job not in {**JOBS, **WRITERS} or not a.data_dir or not a.out_dir:
         p.error("give a job from --list, a data folder and an output folder")
-    fn, key, order = JOBS[a.job]
     spark = build_session(a.master)
+    if a.job in WRITERS:
+        WRITERS[a.job](spark, a.data_dir, a.out_dir)
+        return 0
+    fn, key, order = JOBS[a.job]
     rows = fn(spark, a.data_dir)
     if key and order:
         write_keyed_log(rows, a.out_dir, key, order)

@@ -43,6 +43,12 @@ def start(writer: DataStreamWriter, checkpoint: str, once: bool = True,
     return w.start(path) if path else w.start()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, so that a stream can watch it before its writer's first batch."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def run_until_done(query: StreamingQuery) -> None:
     """Wait for an available-now query to finish, raising its error if it failed."""
     query.awaitTermination()

@@ -2,9 +2,11 @@
 resumed from the checkpoint."""
 
 import os
+import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from rows import bag, duck_for
 from tagflow.plans import establishments as E
@@ -275,6 +277,42 @@ def test_wire_fed_jobs_resume(spark, landing, data_root, tmp_path):
     assert bag(got3.collect()) == bag(W.status_from_wire(spark, d).collect())
 
 
+def test_wire_fed_jobs_start_before_any_record(spark, landing, data_root, tmp_path):
+    """Continuous jobs start on an empty topic folder and take records that land later."""
+    from tagflow.sources.logs import registry
+    from tagflow.streaming import wire as SW
+
+    d = f"{data_root}/sf0.001"
+    os.makedirs(f"{landing.root}/wire", exist_ok=True)
+    records = landing.stream(spark, "wire", WIRE_RECORDS)
+    feed, status = str(tmp_path / "feed"), str(tmp_path / "status")
+    queries = [*SW.start_enabled_feed_from_wire(records, registry(spark, d), feed, f"{feed}-ck", once=False),
+               *SW.start_status_from_wire(records, registry(spark, d), status, f"{status}-ck", once=False)]
+    expected = [bag(W.enabled_feed_from_wire(spark, d).collect()), bag(W.status_from_wire(spark, d).collect())]
+
+    def written():
+        if not os.path.exists(f"{feed}/feed"):
+            return None
+        changes = spark.read.parquet(f"{feed}/feed").select("partition", "offset", "op", "key", "value")
+        rows = joins.read_view(spark, f"{status}/status", joins.STATUS_STORED).select(*STATUS_COLS)
+        return [bag(changes.collect()), bag(rows.collect())]
+
+    try:
+        landing.land("wire", SLICES)
+        got, end = None, time.time() + 180
+        while got != expected and time.time() < end:
+            assert all(q.isActive for q in queries), [q.exception() for q in queries]
+            time.sleep(2)
+            try:
+                got = written()
+            except AnalysisException:  # the first batch is being written
+                continue
+        assert got == expected
+    finally:
+        for q in queries:
+            q.stop()
+
+
 def test_keep_keys(spark):
     rows = spark.createDataFrame([(i, i % 7) for i in range(100)], "id long, codGrupoEc long")
     keys = spark.createDataFrame([(1,), (3,), (3,), (5,)], "codGrupoEc long")
