@@ -3,7 +3,7 @@
 Shingles are runs of five words, weighted by how often the document has them and, mildly, by how
 rare they are in the corpus. Improved consistent weighted sampling draws signatures that two
 documents share with a chance equal to their weighted Jaccard similarity; documents that share a
-band of them are compared by that similarity, and links form groups.
+band of them are compared by that similarity unless links to others already put them in one group.
 """
 
 from __future__ import annotations
@@ -22,6 +22,12 @@ SHINGLE = 5
 BANDS, ROWS = 12, 3
 #: Counters for document frequencies; shingles that share one count together.
 COUNTERS = 1 << 16
+#: Sums of a document's shingle weights by hash, in units of 1 / UNIT; they bound what two documents can share.
+CELLS, UNIT = 512, 16
+#: Members of a bucket whose sums one task compares with those of as many others.
+BLOCK = 1000
+#: Up to so many keys are sent to all executors to pick the rows that have them.
+FEW_KEYS = 2_000_000
 _RANDOM = np.random.default_rng(7)
 _PICKS = _RANDOM.integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
 # What the sampling draws for each shingle, by 16 bits of its hash: r and c from Gamma(2, 1), beta from 0 to 1.
@@ -81,7 +87,12 @@ def _signatures(weights) -> callable:
             some = np.unique(rows)
             first = np.searchsorted(rows, some)
             place = np.searchsorted(some, rows)
-            log_s = np.log(counts * weights.value[found >> np.uint64(48)]).astype(np.float32)
+            weight = counts * weights.value[found >> np.uint64(48)]
+            log_s = np.log(weight).astype(np.float32)
+            cell = place * CELLS + (found % np.uint64(CELLS)).astype(np.int64)
+            cells = np.ceil(np.bincount(cell, weight, minlength=len(some) * CELLS) * UNIT).reshape(-1, CELLS)
+            # Sums too large for the type exclude nothing but by length.
+            cells[cells.max(1, initial=0) > 65535] = 65535
             bands = np.zeros((len(some), BANDS), np.uint64)
             for k, pick in enumerate(_PICKS if len(some) else ()):
                 drawn = (found * pick) >> np.uint64(48)
@@ -95,7 +106,9 @@ def _signatures(weights) -> callable:
                 bands[:, k // ROWS] = arrays.mix(bands[:, k // ROWS] ^ own) + np.uint64(k)
             lists = pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64()))
             yield pa.RecordBatch.from_pydict({
-                "doc": batch["doc"].take(pa.array(some)), "node": whole[some].view(np.int64), "bands": lists,
+                "doc": batch["doc"].take(pa.array(some)), "key": batch["key"].take(pa.array(some)), "node": whole[some].view(np.int64), "bands": lists,
+                "total": np.bincount(place, weight, minlength=len(some)),
+                "cells": pa.array([x.tobytes() for x in cells.astype(np.uint16)], pa.binary()),
             })
 
     return run
@@ -116,7 +129,7 @@ def _similar(weights, threshold: float) -> callable:
             twice = np.flatnonzero((rows[1:] == rows[:-1]) & (found[1:] == found[:-1]))
             shared = np.bincount(rows[twice], np.minimum(weight[twice], weight[twice + 1]), minlength=len(batch))
             total = np.bincount(rows, weight, minlength=len(batch)) - shared
-            yield batch.select(["a", "b"]).filter(pa.array(shared >= threshold * np.maximum(total, 1e-9)))
+            yield batch.select(["x", "y"]).filter(pa.array(shared >= threshold * np.maximum(total, 1e-9)))
 
     return run
 
@@ -143,40 +156,97 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
 
 
+def _possible(threshold: float) -> callable:
+    """Pairs of a bucket's members, of different groups, whose sums of weights allow the threshold.
+
+    What two documents share is at most the total of the lesser sums, so no similar pair is left out.
+    """
+
+    def run(block: pa.Table) -> pa.Table:
+        node, root, total, slot = (block[c].to_numpy() for c in ("node", "root", "total", "slot"))
+        cells = np.frombuffer(b"".join(block["cells"].to_pylist()), np.uint16).reshape(-1, CELLS)
+        one, two = block["one"][0].as_py(), block["two"][0].as_py()
+        others, found = np.flatnonzero(slot == two), [np.zeros((0, 2), np.int64)]
+        for k in np.flatnonzero(slot == one):
+            near = others[(root[others] != root[k]) & (node[others] != node[k])]
+            shared = np.minimum(cells[near], cells[k]).sum(1, dtype=np.int64) / UNIT
+            near = near[shared * (1 + threshold) >= threshold * (total[near] + total[k]) - 1e-6]
+            found.append(np.column_stack((np.minimum(node[near], node[k]), np.maximum(node[near], node[k]))))
+        x, y = np.unique(np.concatenate(found), axis=0).T
+        return pa.table({"x": x, "y": y})
+
+    return run
+
+
+def _with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose `key` is among the keys, which are sent to the rows if they are few."""
+    keys = keys.distinct().checkpoint()
+    return rows.join(F.broadcast(keys) if keys.count() <= FEW_KEYS else keys, "key", "left_semi")
+
+
+def _links(texts: DataFrame, keys: DataFrame, pairs: DataFrame, similar: callable) -> DataFrame:
+    """Those of the pairs of nodes `x`, `y` whose texts are similar, as links `a`, `b`."""
+    pairs = pairs.join(keys.toDF("x", "a"), "x").join(keys.toDF("y", "b"), "y").checkpoint()
+    # The same input to both joins is shuffled once.
+    texts = _with_keys(texts, pairs.select(F.explode(F.array("a", "b")).alias("key")))
+    pairs = pairs.join(texts.toDF("a", "text"), "a").select("x", "y", "b", "text")
+    pairs = pairs.join(texts.toDF("b", "other"), "b").select("x", "y", "text", "other")
+    return pairs.mapInArrow(similar, "x long, y long").toDF("a", "b")
+
+
+def _connect(signed: DataFrame, texts: DataFrame, weights, threshold: float) -> DataFrame:
+    """The least node (`root`) of each `node` that is linked to a lesser one.
+
+    First each bucket's members are compared with its lead, the one that shares most with others:
+    the original, if its copies differ in different places. Then all pairs of members that are
+    not in one group yet are compared, but for those that their sums of weights rule out.
+    """
+    similar = _similar(weights, threshold)
+    keys = signed.groupBy("node").agg(F.min("key").alias("key")).checkpoint()
+    banded = signed.select("node", F.explode("bands").alias("band")).distinct()
+    shared = banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+    reach = shared.groupBy("node").agg(F.sum("n").alias("reach"))
+    shared = shared.join(reach, "node").checkpoint()
+    leads = shared.groupBy("band").agg(F.max(F.struct("reach", "node"))["node"].alias("lead"))
+    shared = shared.join(leads, "band").where("node != lead")
+    met = shared.select(F.least("node", "lead").alias("x"), F.greatest("node", "lead").alias("y")).distinct().checkpoint()
+    roots = components(_links(texts, keys, met, similar))
+
+    left = shared.where("n > 2").join(roots, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root"))
+    several = left.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    left = left.join(several.select("band"), "band", "left_semi").join(keys, "node").checkpoint()
+    sums = _with_keys(signed.select("key", "total", "cells"), left.select("key"))
+    # A large bucket is cut into slots, and each pair of slots is a block of its own.
+    slots = F.ceil(F.col("n") / BLOCK).cast("int")
+    left = left.withColumn("slots", slots).withColumn("slot", F.pmod(F.xxhash64("node"), "slots").cast("int"))
+    left = left.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)))
+    left = left.select("band", "node", "root", "key", "slot", F.least("slot", "with").alias("one"), F.greatest("slot", "with").alias("two"))
+    pairs = left.join(sums, "key").groupBy("band", "one", "two").applyInArrow(_possible(threshold), "x long, y long")
+    pairs = pairs.distinct().join(met, ["x", "y"], "left_anti").checkpoint()
+    return components(_links(texts, keys, pairs, similar).union(roots))
+
+
 def group_near_copies(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """`id_column` and `class_id` (the least id of its group) for each row of `docs`.
 
     Two documents are linked if the weighted Jaccard similarity of their shingles reaches
-    `threshold`; groups are what links connect. Each document is compared with up to three others
-    of every band that it shares, so links within a group are found without forming all pairs. A
-    pair at the threshold shares a band with a chance of 99.97 %. Texts without words (null ones
-    too) and null ids are groups of their own.
+    `threshold`; groups are what links connect. No two documents that share a band stay apart
+    without being compared, unless they cannot be that similar. A pair at the threshold shares a band with a chance of
+    99.97 %. Texts without words (null ones too) and null ids are groups of their own.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.col(text).cast("string").alias("text")).where("doc is not null")
     weights = spark.sparkContext.broadcast(shingle_weights(texts))
-    signed = texts.mapInArrow(_signatures(weights), "doc long, node long, bands array<long>").checkpoint()
+    # Rows that share an id are told apart by their text.
+    texts = texts.withColumn("key", F.xxhash64("doc", "text"))
+    signed = texts.mapInArrow(_signatures(weights), "doc long, key long, node long, bands array<long>, total double, cells binary").checkpoint()
     # Documents of the same words are one node from here on.
-    nodes = signed.groupBy("node").agg(F.min("doc").alias("doc"))
-    banded = signed.select("node", F.explode("bands").alias("band")).distinct()
-    leads = banded.groupBy("band").agg(
-        F.count("*").alias("n"), F.array_distinct(F.array(F.min("node"), F.max("node"), F.min_by("node", F.xxhash64("node")))).alias("leads")
-    ).where("n > 1")
-    pairs = banded.join(leads, "band").select("node", F.explode("leads").alias("lead")).where("node != lead")
-    pairs = pairs.select(F.least("node", "lead").alias("x"), F.greatest("node", "lead").alias("y")).distinct()
-    pairs = pairs.join(nodes.toDF("x", "a"), "x").join(nodes.toDF("y", "b"), "y").select("a", "b")
-    # A row for each id, should several have it; the same input to both joins is shuffled once.
-    of = texts.withColumnRenamed("doc", "a")
-    pairs = pairs.join(of, "a").select("a", "b", "text")
-    pairs = pairs.join(texts.toDF("b", "other"), "b").select("a", "b", "text", "other")
-    links = pairs.mapInArrow(_similar(weights, threshold), "a long, b long")
-    roots = components(links)
-    found = signed.join(nodes.toDF("node", "first"), "node").select("doc", "first")
-    found = found.join(roots.toDF("first", "root"), "first", "left").select("doc", F.coalesce("root", "first").alias("class_id"))
-    found = found.groupBy("doc").agg(F.min("class_id").alias("class_id"))
-    ids = docs.select(F.col(id_column))
-    return ids.join(found, ids[id_column].cast("long") == found["doc"], "left").select(
+    roots = _connect(signed, texts.select("key", "text"), weights, threshold)
+    found = signed.join(roots, "node", "left").select("doc", "key", F.coalesce("root", "node").alias("root"))
+    found = found.join(found.groupBy("root").agg(F.min("doc").alias("class_id")), "root").select("key", "class_id").distinct()
+    rows = docs.select(F.col(id_column), F.xxhash64(F.col(id_column).cast("long"), F.col(text).cast("string")).alias("_key"))
+    return rows.join(found, F.col("_key") == F.col("key"), "left").select(
         id_column, F.coalesce("class_id", F.col(id_column).cast("long")).alias("class_id")
     )
 

@@ -43,6 +43,16 @@ def test_near_copies(documents):
     assert near_copies.group_near_copies(documents([])).count() == 0
 
 
+def test_copies_that_differ_in_different_places(documents):
+    """Each copy is near the original only: about 0.86 similar to it, and 0.73 to other copies."""
+    original = text(200).split()
+    rows = [(5000, " ".join(original))]
+    for k in range(1000):
+        places = {(7 * k + p * 61 + k // 200) % 190 + 5 for p in range(3)}
+        rows.append((k, " ".join(f"new{k}x{i}" if i in places else w for i, w in enumerate(original))))
+    assert {r.class_id for r in near_copies.group_near_copies(documents(rows)).collect()} == {0}
+
+
 def test_longest_repeats():
     for _ in range(30):
         docs = [[rng.randint(1, 4) for _ in range(rng.randint(0, 40))] for _ in range(6)] + [[1] * 33]
