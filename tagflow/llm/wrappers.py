@@ -1,19 +1,17 @@
-"""Main text of web pages, by wrappers learned from pages of the same host.
+"""Main text of web pages, by wrappers learned from all pages of the same host.
 
-A few pages of each host are parsed and their trees aligned by simple tree matching. Text that is
-the same in aligned places of all of them belongs to the host's template; places where it varies
-are slots that hold content. Each page is then aligned with its host's template, and what is left
-in the slots is its text, without the parts that markup names as navigation, adverts, comments and so on.
+Text that most pages of a host have in the same place, by the tags that lead to it, belongs to the
+host's template. What is left of a page is its text, without the parts that markup names as
+navigation, adverts, comments and so on.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +20,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tagflow.llm import arrays
 from tagflow.session import ensure_checkpoint_dir
 
-#: Pages of a host that its wrapper is learned from, at most, and at least.
-PAGES, LEAST_PAGES = 8, 3
+#: Pages of a host that must share a text for it to be template, at least; they must also be more than half.
+LEAST_PAGES = 3
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a line of text.
@@ -117,7 +115,10 @@ def parse(html: str) -> Node:
 
 
 def blocks(node: Node, skip: frozenset[int] | set[int] = frozenset()) -> list[str]:
-    """The text of each block below `node` in page order, with white space as single spaces."""
+    """The text of each block below `node` in page order, with white space as single spaces.
+
+    Of the elements in `skip`, the text directly in them is left out.
+    """
     out, line, todo = [], [], [node]
     while todo:
         x = todo.pop()
@@ -126,50 +127,29 @@ def blocks(node: Node, skip: frozenset[int] | set[int] = frozenset()) -> list[st
             line = []
         elif isinstance(x, str):
             line.append(x)
-        elif x.outside or id(x) in skip:
+        elif x.outside:
             line.append(" ")
         elif x.tag == "br":
             line.append(" ")
-        elif x.tag in INLINE:
-            todo.extend(reversed(x.parts))
         else:
-            todo.extend((None, *reversed(x.parts), None))
+            parts = [" " if isinstance(part, str) else part for part in x.parts] if id(x) in skip else x.parts
+            todo.extend(reversed(parts) if x.tag in INLINE else (None, *reversed(parts), None))
     out.append("".join(line))
     return [text for text in (" ".join(x.split()) for x in out) if text]
 
 
-def matched(a: Node, b: Node) -> list[tuple[Node, Node]]:
-    """Simple tree matching: the best set of pairs of equal tags that keeps order and descent.
-
-    A pair counts one, and one more for each side if both have the same text.
-    """
-
-    def match(a: Node, b: Node) -> tuple[int, list]:
-        if a.tag != b.tag:
-            return 0, []
-        left, right = a.elements(), b.elements()
-        rows = [[(0, None)] * (len(right) + 1)]
-        for x in left:
-            row = [(0, None)]
-            for j, y in enumerate(right):
-                size, below = match(x, y)
-                up, back = rows[-1][j + 1], row[-1]
-                best = max(up, back, key=lambda s: s[0])
-                corner = rows[-1][j]
-                row.append((corner[0] + size, (corner[1], below)) if size and corner[0] + size > best[0] else best)
-            rows.append(row)
-        size, chain = rows[-1][-1]
-        return size + (3 if a.own and a.own == b.own else 1), [(a, b), chain]
-
-    pairs, todo = [], [match(a, b)[1]]
+def places(root: Node) -> list[tuple[int, Node]]:
+    """The visible elements with text of their own, each with a hash of that text and the tags that lead to it."""
+    found, todo = [], [(root, b"")]
     while todo:
-        x = todo.pop()
-        if x and isinstance(x, list):
-            pairs.append(x[0])
-            todo.append(x[1])
-        elif x:
-            todo.extend(x)
-    return pairs
+        x, above = todo.pop()
+        if not x.outside:
+            path = blake2b(above + x.tag.encode("utf-8", "replace"), digest_size=8).digest()
+            if x.own:
+                text = blake2b(path + x.own.encode("utf-8", "replace"), digest_size=8).digest()
+                found.append((int.from_bytes(text, "big", signed=True), x))
+            todo.extend((part, path) for part in x.elements())
+    return found
 
 
 def _content(root: Node) -> Node | None:
@@ -192,52 +172,40 @@ def _content(root: Node) -> Node | None:
     return max(reversed(found), key=lambda x: sum(map(len, blocks(x))), default=None)
 
 
-def _skeleton(node: Node, constant: dict[int, str]) -> list | None:
-    """A tree of lists [tag, constant text or null, children] with only what leads to constant text."""
-    below = [x for x in (_skeleton(c, constant) for c in node.elements()) if x]
-    text = constant.get(id(node))
-    return [node.tag, text, below] if below or text else None
-
-
-def learn_wrapper(pages: list[str]) -> str:
-    """The template that pages of one host share, as JSON; empty if there are too few different ones.
+def main_text(html: str | None, template: list[int] | None = None) -> str:
+    """The main text of a page: its blocks, joined by newlines; empty for a null page.
 
-    Text counts as template if it is the same in aligned places of all pages, and only if more than
-    half of each page varies: copies of one article teach nothing.
+    A page that is template for the most part keeps all: it may be one of many copies of an article.
     """
-    trees = [parse(html) for html in dict.fromkeys(pages)]
-    # Markup that names the article needs no template.
-    trees = [x for x in trees if _content(x) is None]
-    if len(trees) < LEAST_PAGES:
-        return ""
-    constant = {id(a): a.own for a, _ in matched(trees[0], trees[0]) if a.own}
-    for other in trees[1:]:
-        same = {id(a) for a, b in matched(trees[0], other) if a.own == b.own}
-        constant = {k: text for k, text in constant.items() if k in same}
-    size = sum(map(len, constant.values()))
-    if not constant or any(2 * size >= sum(map(len, blocks(x))) for x in trees):
-        return ""
-    return json.dumps(_skeleton(trees[0], constant), ensure_ascii=False)
-
-
-def _tree(skeleton: list) -> Node:
-    node = Node(skeleton[0])
-    node.parts = [x for x in (skeleton[1], *map(_tree, skeleton[2])) if x]
-    return node
-
-
-def main_text(html: str | None, wrapper: str | None = None) -> str:
-    """The main text of a page: its blocks, joined by newlines; empty for a null page."""
     if not html:
         return ""
     root = parse(html)
     content = _content(root)
     if content is not None:
         return "\n".join(blocks(content))
-    template: set[int] = set()
-    if wrapper:
-        template = {id(b) for a, b in matched(_tree(json.loads(wrapper)), root) if a.own and a.own == b.own}
-    return "\n".join(blocks(root, template))
+    if template:
+        known, found = set(template), places(root)
+        same = [x for place, x in found if place in known]
+        if 2 * sum(len(x.own) for x in same) < sum(len(x.own) for _, x in found):
+            return "\n".join(blocks(root, {id(x) for x in same}))
+    return "\n".join(blocks(root))
+
+
+def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The places of each page that names no article, and a null place for the page itself."""
+    for batch in batches:
+        for part in arrays.slices([batch], "html"):
+            host, page, place = [], [], []
+            for of, key, html in zip(*(part[c].to_pylist() for c in ("host", "key", "html"))):
+                root = parse(html)
+                if _content(root) is None:
+                    found = [None, *{x for x, _ in places(root)}]
+                    host += [of] * len(found)
+                    page += [key] * len(found)
+                    place += found
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(host, pa.string()), pa.array(page, pa.int64()), pa.array(place, pa.int64())], names=["of", "page", "place"]
+            )
 
 
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
@@ -249,19 +217,16 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url).cast("string"), r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     row = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c not in (html, "text")))
     rows = pages.select(row.alias("row"), F.col(html).cast("string").alias("html"), host.alias("host"))
-    # Only pages without an article element need a wrapper. Each host gives those with the least hashes.
-    plain = rows.where(~F.col("html").rlike("(?i)<article[\\s>]"))
-    chosen = plain.groupBy("host").agg(
-        F.array_distinct(F.array(*(F.min_by("html", F.xxhash64("html", F.lit(k))) for k in range(PAGES)))).alias("pages")
-    )
-
-    def learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"of": batch["host"], "wrapper": [learn_wrapper(list(p)) for p in batch["pages"]]})
-
-    wrappers = chosen.mapInPandas(learned, "of string, wrapper string").where("wrapper != ''").checkpoint()
+    # Only pages without an article element need a wrapper. Copies of a page count once.
+    plain = rows.where(~F.col("html").rlike("(?i)<article[\\s>]")).select("host", F.xxhash64("html").alias("key"), "html")
+    found = plain.mapInArrow(_places, "of string, page long, place long").distinct()
+    counts = found.groupBy("of", "place").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES).checkpoint()
+    pages_of = counts.where("place is null").select("of", F.col("n").alias("pages"))
+    # More than half of the pages have each, so a host has at most twice as many as a page has places.
+    common = counts.where("place is not null").join(pages_of, "of").where("2 * n > pages")
+    wrappers = common.groupBy("of").agg(F.collect_list("place").alias("wrapper")).checkpoint()
     if wrappers.isEmpty():
-        found = rows.withColumn("wrapper", F.lit(None).cast("string"))
+        found = rows.withColumn("wrapper", F.lit(None).cast("array<bigint>"))
     else:
         found = rows.join(wrappers, F.col("host") == F.col("of"), "left")
     found = found.select("row", "html", "wrapper")

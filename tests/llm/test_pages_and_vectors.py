@@ -23,6 +23,17 @@ def test_pages(spark):
     assert (got[10], got[11], got[12]) == ("Title\nBold text\nnext", "", "")
 
 
+def test_template_of_uneven_pages(spark):
+    """Neither long styles, a short page nor pages that name their main part keep a host's menu in the text."""
+    style = "<style>" + "p { color: red } " * 100 + "</style>"
+    page = lambda text: f"{style}<body>Shop<div>Menu of all</div><div><p>{text}</p></div></body>"
+    texts = [f"Page {k} tells of {k} things that no other page has" for k in range(20)] + ["Hi"]
+    rows = [(k, "http://uneven.example/", page(t)) for k, t in enumerate(texts)]
+    rows += [(100 + k, "http://uneven.example/", f"<div>Menu of all</div><main>Main {k}</main>") for k in range(60)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[k] for k in range(20)] == texts[:20] and got[159] == "Main 59"
+
+
 def test_labelled_parts():
     html = "<header>Site</header><main><div class='ad-slot'>Buy</div><form>Mail</form><p>Text<script>1</script></p><div role='alert' class='cookie'>OK?</div></main>"
     assert main_text(html) == "Text"
