@@ -20,6 +20,9 @@ from tagflow.session import ensure_checkpoint_dir
 #: Steps of a unit that a vector's entries are rounded down to, and what is added to them.
 STEPS, SHIFT = 64, 1_000_000
 
+#: Vectors that a task sums up at least: its partial sums have an entry for every pair of dimensions.
+LEAST_PER_TASK = 50_000
+
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
@@ -136,6 +139,7 @@ def whiten(rows: DataFrame, vector: str = "embedding", key: str = "vec_id", comp
     ensure_checkpoint_dir(rows.sparkSession)
     rows = whole_vectors(rows.select(key, vector), vector).select(F.col(key).alias("key"), "_x")
     different = rows.select("_x").distinct().checkpoint()
+    different = different.coalesce(different.count() // LEAST_PER_TASK + 1)
     model = fit(different, components)
     schema = "key long, component int, n long, deviation decimal(38,0), whitened double, explained double"
     if model is None:
