@@ -19,6 +19,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 #: Bytes of text that a kernel works on at once; a longer document is one slice of its own.
 SLICE_BYTES = 2 << 20
+#: Values that are hashed at once where a range can be of any length.
+PIECE = 256
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -80,6 +82,22 @@ class Hashes:
         """Hash of the values from `start` up to `end`, for arrays or slices of equal length."""
         return mix((self._sums[end] - self._sums[start]) * self._back[start])
 
+    def whole(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The same for ranges of any length.
+
+        Regular sequences of some 1,000 values can agree modulo 2**64 although they differ, so long
+        ranges are hashed in pieces, with all bits mixed between them.
+        """
+        found = self.of(start, np.minimum(end, start + PIECE))
+        long = np.flatnonzero(end - start > PIECE)
+        at = start[long] + PIECE
+        while len(long):
+            found[long] = mix(found[long] * _BASE ^ self.of(at, np.minimum(at + PIECE, end[long])))
+            at += PIECE
+            more = at < end[long]
+            long, at = long[more], at[more]
+        return found
+
 
 def byte_values(data: np.ndarray) -> np.ndarray:
     return _VALUES[data]
@@ -87,7 +105,7 @@ def byte_values(data: np.ndarray) -> np.ndarray:
 
 def word_values(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit value for each word that depends on its bytes alone."""
-    return mix(Hashes(_VALUES[data]).of(starts, ends) ^ (ends - starts).astype(np.uint64))
+    return mix(Hashes(_VALUES[data]).whole(starts, ends) ^ (ends - starts).astype(np.uint64))
 
 
 def sliding(a: np.ndarray, width: int, pick=np.minimum) -> np.ndarray:

@@ -22,10 +22,8 @@ SHINGLE = 5
 BANDS, ROWS = 12, 3
 #: Counters for document frequencies; shingles that share one count together.
 COUNTERS = 1 << 16
-#: Sums of a document's shingle weights by hash, in units of 1 / UNIT; they bound what two documents can share.
-CELLS, UNIT = 512, 16
-#: Members of a bucket whose sums one task compares with those of as many others.
-BLOCK = 1000
+#: Weight of the shingles of a bucket's members that one task compares with as many others.
+BLOCK = 300_000
 #: Up to so many keys are sent to all executors to pick the rows that have them.
 FEW_KEYS = 2_000_000
 _RANDOM = np.random.default_rng(7)
@@ -43,7 +41,7 @@ def shingles(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     data, at = arrays.utf8(batch["text"])
     starts, ends, first = arrays.words(data, at)
     h, n = arrays.Hashes(arrays.word_values(data, starts, ends)), np.diff(first)
-    whole = h.of(first[:-1], first[1:]) ^ n.astype(np.uint64)
+    whole = h.whole(first[:-1], first[1:]) ^ n.astype(np.uint64)
     rows = np.repeat(np.arange(len(n)), np.maximum(n - SHINGLE + 1, n > 0))
     begin = np.arange(len(rows)) - np.searchsorted(rows, rows) + first[:-1][rows]
     found = h.of(begin, np.minimum(begin + SHINGLE, first[1:][rows]))
@@ -89,10 +87,6 @@ def _signatures(weights) -> callable:
             place = np.searchsorted(some, rows)
             weight = counts * weights.value[found >> np.uint64(48)]
             log_s = np.log(weight).astype(np.float32)
-            cell = place * CELLS + (found % np.uint64(CELLS)).astype(np.int64)
-            cells = np.ceil(np.bincount(cell, weight, minlength=len(some) * CELLS) * UNIT).reshape(-1, CELLS)
-            # Sums too large for the type exclude nothing but by length.
-            cells[cells.max(1, initial=0) > 65535] = 65535
             bands = np.zeros((len(some), BANDS), np.uint64)
             for k, pick in enumerate(_PICKS if len(some) else ()):
                 drawn = (found * pick) >> np.uint64(48)
@@ -108,7 +102,6 @@ def _signatures(weights) -> callable:
             yield pa.RecordBatch.from_pydict({
                 "doc": batch["doc"].take(pa.array(some)), "key": batch["key"].take(pa.array(some)), "node": whole[some].view(np.int64), "bands": lists,
                 "total": np.bincount(place, weight, minlength=len(some)),
-                "cells": pa.array([x.tobytes() for x in cells.astype(np.uint16)], pa.binary()),
             })
 
     return run
@@ -156,24 +149,35 @@ def components(edges: DataFrame) -> DataFrame:
         before = state
 
 
-def _possible(threshold: float) -> callable:
-    """Pairs of a bucket's members, of different groups, whose sums of weights allow the threshold.
-
-    What two documents share is at most the total of the lesser sums, so no similar pair is left out.
-    """
+def _joining(weights, threshold: float) -> callable:
+    """Links between similar members of a bucket that join two groups: fewer than there are members."""
 
     def run(block: pa.Table) -> pa.Table:
-        node, root, total, slot = (block[c].to_numpy() for c in ("node", "root", "total", "slot"))
-        cells = np.frombuffer(b"".join(block["cells"].to_pylist()), np.uint16).reshape(-1, CELLS)
+        block = block.combine_chunks().sort_by("node")
+        node, slot = block["node"].to_numpy(), block["slot"].to_numpy()
+        group, links = np.unique(block["root"].to_numpy(), return_inverse=True)[1], []
         one, two = block["one"][0].as_py(), block["two"][0].as_py()
-        others, found = np.flatnonzero(slot == two), [np.zeros((0, 2), np.int64)]
+        rows, found, counts, _ = shingles(pa.RecordBatch.from_pydict({"text": block["text"].combine_chunks()}))
+        weight = counts * weights.value[found >> np.uint64(48)]
+        first, total = np.searchsorted(rows, np.arange(len(node) + 1)), np.bincount(rows, weight, minlength=len(node))
+        kinds, found = np.unique(found, return_inverse=True)
+        own, others = np.zeros(len(kinds)), slot == two
+        there = others[rows]
+        at, what, most = rows[there], found[there], weight[there]
         for k in np.flatnonzero(slot == one):
-            near = others[(root[others] != root[k]) & (node[others] != node[k])]
-            shared = np.minimum(cells[near], cells[k]).sum(1, dtype=np.int64) / UNIT
-            near = near[shared * (1 + threshold) >= threshold * (total[near] + total[k]) - 1e-6]
-            found.append(np.column_stack((np.minimum(node[near], node[k]), np.maximum(node[near], node[k]))))
-        x, y = np.unique(np.concatenate(found), axis=0).T
-        return pa.table({"x": x, "y": y})
+            if not (others & (group != group[k])).any():
+                continue
+            mine = slice(first[k], first[k + 1])
+            own[found[mine]] = weight[mine]
+            shared = np.bincount(at, np.minimum(own[what], most), minlength=len(node))
+            own[found[mine]] = 0
+            near = others & (group != group[k]) & (shared >= threshold * np.maximum(total + total[k] - shared, 1e-9))
+            for other in np.flatnonzero(near):
+                if group[other] != group[k]:
+                    links.append((node[k], node[other]))
+                    group[group == group[other]] = group[k]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
 
     return run
 
@@ -198,32 +202,30 @@ def _connect(signed: DataFrame, texts: DataFrame, weights, threshold: float) ->
     """The least node (`root`) of each `node` that is linked to a lesser one.
 
     First each bucket's members are compared with its lead, the one that shares most with others:
-    the original, if its copies differ in different places. Then all pairs of members that are
-    not in one group yet are compared, but for those that their sums of weights rule out.
+    the original, if its copies differ in different places. Buckets whose members are then not all in
+    one group are compared in full, and only links that join two groups leave a task.
     """
     similar = _similar(weights, threshold)
-    keys = signed.groupBy("node").agg(F.min("key").alias("key")).checkpoint()
+    keys = signed.groupBy("node").agg(F.min("key").alias("key"), F.first("total").alias("total")).checkpoint()
     banded = signed.select("node", F.explode("bands").alias("band")).distinct()
     shared = banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
     reach = shared.groupBy("node").agg(F.sum("n").alias("reach"))
     shared = shared.join(reach, "node").checkpoint()
     leads = shared.groupBy("band").agg(F.max(F.struct("reach", "node"))["node"].alias("lead"))
-    shared = shared.join(leads, "band").where("node != lead")
-    met = shared.select(F.least("node", "lead").alias("x"), F.greatest("node", "lead").alias("y")).distinct().checkpoint()
-    roots = components(_links(texts, keys, met, similar))
-
-    left = shared.where("n > 2").join(roots, "node", "left").select("band", "node", "n", F.coalesce("root", "node").alias("root"))
-    several = left.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
-    left = left.join(several.select("band"), "band", "left_semi").join(keys, "node").checkpoint()
-    sums = _with_keys(signed.select("key", "total", "cells"), left.select("key"))
+    met = shared.join(leads, "band").where("node != lead").select(F.least("node", "lead").alias("x"), F.greatest("node", "lead").alias("y"))
+    roots = components(_links(texts, keys.drop("total"), met.distinct(), similar))
+
+    left = shared.where("n > 2").join(roots, "node", "left").select("band", "node", F.coalesce("root", "node").alias("root"))
+    left = left.join(keys, "node")
+    several = left.groupBy("band").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.sum("total").alias("all")).where("least < most")
     # A large bucket is cut into slots, and each pair of slots is a block of its own.
-    slots = F.ceil(F.col("n") / BLOCK).cast("int")
-    left = left.withColumn("slots", slots).withColumn("slot", F.pmod(F.xxhash64("node"), "slots").cast("int"))
+    several = several.select("band", F.ceil(F.col("all") / BLOCK).cast("int").alias("slots"))
+    left = left.join(several, "band").withColumn("slot", F.pmod(F.xxhash64("node"), "slots").cast("int")).checkpoint()
     left = left.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)))
     left = left.select("band", "node", "root", "key", "slot", F.least("slot", "with").alias("one"), F.greatest("slot", "with").alias("two"))
-    pairs = left.join(sums, "key").groupBy("band", "one", "two").applyInArrow(_possible(threshold), "x long, y long")
-    pairs = pairs.distinct().join(met, ["x", "y"], "left_anti").checkpoint()
-    return components(_links(texts, keys, pairs, similar).union(roots))
+    blocks = left.join(_with_keys(texts, left.select("key")), "key").groupBy("band", "one", "two")
+    links = blocks.applyInArrow(_joining(weights, threshold), "a long, b long")
+    return components(links.union(roots))
 
 
 def group_near_copies(docs: DataFrame, threshold: float = 0.8, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -231,7 +233,7 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, id_column: str =
 
     Two documents are linked if the weighted Jaccard similarity of their shingles reaches
     `threshold`; groups are what links connect. No two documents that share a band stay apart
-    without being compared, unless they cannot be that similar. A pair at the threshold shares a band with a chance of
+    without being compared. A pair at the threshold shares a band with a chance of
     99.97 %. Texts without words (null ones too) and null ids are groups of their own.
     """
     spark = docs.sparkSession
@@ -240,7 +242,7 @@ def group_near_copies(docs: DataFrame, threshold: float = 0.8, id_column: str =
     weights = spark.sparkContext.broadcast(shingle_weights(texts))
     # Rows that share an id are told apart by their text.
     texts = texts.withColumn("key", F.xxhash64("doc", "text"))
-    signed = texts.mapInArrow(_signatures(weights), "doc long, key long, node long, bands array<long>, total double, cells binary").checkpoint()
+    signed = texts.mapInArrow(_signatures(weights), "doc long, key long, node long, bands array<long>, total double").checkpoint()
     # Documents of the same words are one node from here on.
     roots = _connect(signed, texts.select("key", "text"), weights, threshold)
     found = signed.join(roots, "node", "left").select("doc", "key", F.coalesce("root", "node").alias("root"))

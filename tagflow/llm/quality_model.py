@@ -13,12 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tagflow.llm import arrays
 
 #: Labelled documents that the model learns from, at most.
 SAMPLE = 12_000
 BUCKETS = 1 << 18
+#: Documents are rejected above this probability of being junk or abuse.
+THRESHOLD = 0.4
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = (np.arange(256) >= 0x41) & (np.arange(256) <= 0x5A)
 _LOWER = (np.arange(256) >= 0x61) & (np.arange(256) <= 0x7A)
@@ -134,26 +137,28 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     return train(rows, lists.flatten().to_numpy(), agree(votes)[0])
 
 
-def score_documents(docs: DataFrame, weights: np.ndarray, threshold: float = 0.4) -> DataFrame:
-    """The rows of `docs` with `bad` (probability of junk or abuse) and `rejected` (`bad` above `threshold`).
-
-    A null text is scored as an empty one. Columns of `docs` must not have the two new names.
-    """
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
-    found = docs.select(row.alias("row"), F.col("text").cast("string").alias("text"))
+def score_rows(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Every row of `docs` as `row`, with `bad`: its probability of being junk or abuse. A null text is scored as an empty one."""
+    found = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = shared.value
-        for batch in arrays.slices(batches, "text"):
-            rows, buckets, _ = features(*arrays.utf8(batch["text"]))
-            score = weights[-1] + np.bincount(rows, weights[buckets], minlength=len(batch))
-            yield pa.RecordBatch.from_pydict({"row": batch["row"], "bad": 1 / (1 + np.exp(-np.clip(score, -30, 30)))})
-
-    from pyspark.sql.types import DoubleType, StructField, StructType
+        for batch in batches:
+            # The texts stay in their rows; they are not sent a second time.
+            for part in arrays.slices([pa.RecordBatch.from_struct_array(batch["row"])], "text"):
+                rows, buckets, _ = features(*arrays.utf8(part["text"]))
+                score = weights[-1] + np.bincount(rows, weights[buckets], minlength=len(part))
+                yield pa.RecordBatch.from_pydict({"row": part.to_struct_array(), "bad": 1 / (1 + np.exp(-np.clip(score, -30, 30)))})
 
     schema = StructType([found.schema["row"], StructField("bad", DoubleType())])
-    return found.mapInArrow(run, schema).select("row.*", "bad", (F.col("bad") > threshold).alias("rejected"))
+    return found.mapInArrow(run, schema)
+
+
+def score_documents(docs: DataFrame, weights: np.ndarray, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of `docs` with `bad` and `rejected` (`bad` above `threshold`), which replace columns of these names."""
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("bad", "rejected")]
+    return score_rows(docs, weights).select(*kept, "bad", (F.col("bad") > threshold).alias("rejected"))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tagflow.llm import mixing, near_copies, quality_model, repetition
@@ -53,6 +54,46 @@ def test_copies_that_differ_in_different_places(documents):
     assert {r.class_id for r in near_copies.group_near_copies(documents(rows)).collect()} == {0}
 
 
+def test_near_copies_by_brute_force(documents, monkeypatch):
+    """Groups of a family of texts at all distances agree with the similarity of every pair; blocks are small here."""
+    monkeypatch.setattr(near_copies, "BLOCK", 2000)
+    families = [text(120).split() for _ in range(4)]
+    rows = []
+    for i in range(160):
+        words = list(families[i % 4])
+        for _ in range(rng.randint(0, 6)):
+            words[rng.randrange(len(words))] = f"w{i}"
+        rows.append((i, " ".join(words)))
+    docs = documents(rows)
+    weights = near_copies.shingle_weights(docs)
+    own, root = {}, {i: i for i, _ in rows}
+    for i, t in rows:
+        found = near_copies.shingles(pa.RecordBatch.from_pydict({"text": [t]}))
+        own[i] = {h: c * weights[int(h) >> 48] for h, c in zip(found[1].tolist(), found[2])}
+    close = []
+    for i in own:
+        for j in range(i):
+            shared = sum(min(w, own[j].get(h, 0)) for h, w in own[i].items())
+            near = shared / (sum(own[i].values()) + sum(own[j].values()) - shared)
+            close.append(near)
+            if near >= 0.8 and root[i] != root[j]:
+                root = {k: min(root[i], root[j]) if r in (root[i], root[j]) else r for k, r in root.items()}
+    assert sum(x >= 0.8 for x in close) > 50 and len(set(root.values())) > 4
+    assert {r.doc_id: r.class_id for r in near_copies.group_near_copies(docs).collect()} == root
+
+
+def test_regular_texts_differ(documents):
+    """Sequences that agree in a plain polynomial hash although they differ in every place."""
+    ones = [bin(i).count("1") % 2 for i in range(4096)]
+    pairs = [("".join("ab"[x ^ flip] for x in ones) for flip in (0, 1)), (" ".join(("yes", "no")[x ^ flip] for x in ones) for flip in (0, 1))]
+    for one, two in pairs:
+        rows, found, _, whole = near_copies.shingles(pa.RecordBatch.from_pydict({"text": [one, two]}))
+        assert whole[0] != whole[1]
+    one, two = ("".join("ab"[x ^ flip] for x in ones) for flip in (0, 1))
+    got = repetition.measure_repetition(documents([(1, f"{one}\n{two}"), (2, f"{one}\n{one}")])).collect()
+    assert {r.doc_id: r.n_dup_lines for r in got} == {1: 0, 2: 1}
+
+
 def test_longest_repeats():
     for _ in range(30):
         docs = [[rng.randint(1, 4) for _ in range(rng.randint(0, 40))] for _ in range(6)] + [[1] * 33]
