@@ -14,24 +14,28 @@ from tagflow.session import new_run_dir
 def keep_fit_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones, takes for junk or abuse."""
     weights = quality_model.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_model.score_documents(docs, weights).where(~F.col("rejected")).select(docs.columns)
+    return quality_model.score_rows(docs, weights).where(F.col("bad") <= quality_model.THRESHOLD).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-copies, keep the document with the least id. Documents without an id stay."""
     groups = near_copies.group_near_copies(docs)
     first = groups.where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).union(docs.where("doc_id is null"))
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
 
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what an earlier text has already; a character that is cut in two goes as well, and so do texts left blank."""
-    found = suffix_dedup.remove_repeated_bytes(docs)
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("doc_id"), *others).alias("others"))
+    found = suffix_dedup.remove_repeated_bytes(packed)
     # What is left of a cut character is no valid UTF-8 and reads as U+FFFD.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
     found = found.withColumn("text", F.when(F.col("n_removed") > 0, text).otherwise(F.col("kept").cast("string")))
     found = found.where((F.col("n_removed") == 0) | (F.trim("text") != ""))
-    return found.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    new = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return found.select(*[new.get(c, F.col("others").getField(c)).alias(c) for c in docs.columns])
 
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +43,11 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A document is taken whole as often as the mix reads most of it.
     """
-    mixed = mixing.mix_sources(docs, mixing.word_count("text"), key=F.xxhash64("doc_id", "text"))
+    words, key = mixing.word_count("text"), F.xxhash64("doc_id", "text")
+    packed = docs.select(F.struct(*docs.columns).alias("row"), "source", words.alias("words"), key.alias("key"))
+    mixed = mixing.mix_sources(packed, F.col("words"), key=F.col("key"))
     times = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
-    return mixed.withColumn("_time", F.explode(F.array_repeat(F.lit(0), times))).select(docs.columns)
+    return mixed.withColumn("time", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
