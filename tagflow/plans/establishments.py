@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagflow.functions.records import enabled
-from tagflow.operators.changes import DELETE, UPSERT, table_changes
+from tagflow.operators.changes import DELETE, UPSERT, apply_changes, table_changes
 from tagflow.operators.joins import fan_out
 from tagflow.operators.logs import filter_log, rekey, versions
 from tagflow.operators.tables import (
@@ -272,38 +272,22 @@ def changes_after(log: DataFrame, cut: int) -> DataFrame:
 def merge_enabled_changes_into(spark: SparkSession, table_root: str, changes: DataFrame) -> DataFrame:
     """Merge a batch of changes into the enabled-establishment table kept at ``table_root``.
 
-    The table is a bucketed snapshot: the merge reads and rewrites only the buckets holding
-    changed ids and commits them as a new version in place of the current one (readers
-    switch atomically). Upserts insert or replace by id and deletes remove, so merging the
-    same batch again gives the same table.
+    Changes are appended, and the last one of each id decides when the table is read: upserts
+    insert or replace and deletes remove, so merging the same batch again gives the same table.
     """
-    from tagflow.operators.changes import apply_changes
-    from tagflow.streaming.snapshots import BucketedTable, bucket_of
-
-    table = BucketedTable(table_root, _merge_buckets(spark))
-    versions = table.versions(spark)
-    base = table.manifest(spark)
-    bucket = bucket_of(["id"], table.buckets)
-    touched = [r[0] for r in changes.select(bucket.alias("_b")).distinct().collect()]
-    current = table.read(spark, MERGED_SCHEMA, buckets=touched)
-    merged = apply_changes(current, changes.select(*CHANGE_COLS), "id").select(*MERGED_COLS)
-    table.commit(merged.withColumn(BucketedTable.BUCKET, bucket),
-                 (versions[-1] + 1) if versions else 0, touched, base)
-    return table.read(spark, MERGED_SCHEMA)
+    changes.select("op", *MERGED_COLS).write.mode("append").parquet(table_root)
+    return read_enabled_table(spark, table_root)
 
 
 MERGED_SCHEMA = "id long, codGrupoEc long, seq long, CodEc long, tipoEC string, liberadoOperacao int"
 
 
-def _merge_buckets(spark: SparkSession) -> int:
-    return max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def read_enabled_table(spark: SparkSession, table_root: str) -> DataFrame:
+    """The enabled establishments that all changes merged so far leave."""
+    changes = spark.read.schema(f"op string, {MERGED_SCHEMA}").parquet(table_root)
+    return apply_changes(spark.createDataFrame([], MERGED_SCHEMA), changes, "id")
 
 
 def create_enabled_table(spark: SparkSession, table_root: str, enabled: DataFrame) -> None:
     """Start a maintained enabled-establishment table from a DataFrame of current records."""
-    from tagflow.streaming.snapshots import BucketedTable, bucket_of
-
-    table = BucketedTable(table_root, _merge_buckets(spark))
-    rows = enabled.select(*MERGED_COLS).withColumn(BucketedTable.BUCKET,
-                                                   bucket_of(["id"], table.buckets))
-    table.commit(rows, 0, list(range(table.buckets)), {})
+    enabled.select(F.lit(UPSERT).alias("op"), *MERGED_COLS).write.parquet(table_root)

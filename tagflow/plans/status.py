@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagflow.functions.records import enabled
+from tagflow.functions.records import enabled, estab_valid, tag_valid
 from tagflow.operators.joins import join_group_members, status_columns, status_rows
 from tagflow.operators.logs import versions
 from tagflow.plans.establishments import current_estabs, enabled_estabs, members_by_group
@@ -204,35 +204,40 @@ def status_at(estabs_log: DataFrame, tags_log: DataFrame, cut: int) -> DataFrame
     return status_of(estabs_log.where(F.col("seq") <= cut), tags_log.where(F.col("seq") <= cut))
 
 
-def _states(log: DataFrame, cols: list[str], cut: int) -> DataFrame:
-    """Per id, its latest record at the cut (``b``) and now (``a``), in one aggregation."""
+def _states(log: DataFrame, cols: list[str], past: Column) -> DataFrame:
+    """Per id, its latest record among the ``past`` ones (``b``) and of all (``a``), in one aggregation."""
     row = F.struct(*[F.col(c) for c in cols])
     return log.groupBy("id").agg(
-        F.max_by(row, F.when(F.col("seq") <= cut, F.col("seq"))).alias("b"),
+        F.max_by(row, F.when(past, F.col("seq"))).alias("b"),
         F.max_by(row, F.col("seq")).alias("a"))
 
 
-def _enabled_codes(estabs_log: DataFrame, cut: int) -> DataFrame:
-    """Enabled establishments per group and business code: how many at the cut, how many now."""
+def _enabled_codes(estabs_log: DataFrame, past: Column) -> DataFrame:
+    """Enabled establishments per group and business code: how many in the past, how many now."""
     def counted(side: str, at_cut: int) -> Column:
         return F.struct(F.col(f"{side}.codGrupoEc").alias("_g"), F.col(f"{side}.CodEc").alias("CodEc"),
                         F.col(f"{side}.liberadoOperacao").alias("_on"),
                         F.lit(at_cut).alias("_b"), F.lit(1 - at_cut).alias("_a"))
 
-    states = _states(valid_estabs(estabs_log), ["CodEc", "liberadoOperacao", "codGrupoEc"], cut)
+    states = _states(estabs_log.where(estab_valid()), ["CodEc", "liberadoOperacao", "codGrupoEc"], past)
     return (states.select(F.inline(F.array(counted("b", 1), counted("a", 0))))
             .where(F.col("_on") == 1)
             .groupBy("_g", "CodEc").agg(F.sum("_b").alias("_b"), F.sum("_a").alias("_a")))
 
 
 def status_changes_between(estabs_log: DataFrame, tags_log: DataFrame, cut: int) -> DataFrame:
-    """Status rows whose number of copies differs between the cut and now, with both counts.
+    """Status rows whose number of copies differs between the cut and now, with both counts."""
+    return status_changes_since(estabs_log, tags_log, F.col("seq") <= cut)
+
+
+def status_changes_since(estabs_log: DataFrame, tags_log: DataFrame, past: Column) -> DataFrame:
+    """Status rows whose number of copies differs between the ``past`` records and all of them.
 
     A tag that is the same at both points meets only the business codes of its group whose
     number of establishments changed. A tag that changed meets all codes of its old group
     as it was and all codes of its new group as it is. Rows that cannot differ are never built.
     """
-    codes = _enabled_codes(estabs_log, cut)
+    codes = _enabled_codes(estabs_log, past)
     cols = ["tipoIdent", "dataAlteracao", "placa", "ativo", "bloqueioSaldo", "codGrupoEc"]
 
     def version(side: str, was: bool, now: bool) -> Column:
@@ -241,7 +246,7 @@ def status_changes_between(estabs_log: DataFrame, tags_log: DataFrame, cut: int)
 
     versions = (F.when(F.col("b").eqNullSafe(F.col("a")), F.array(version("a", True, True)))
                 .otherwise(F.array(version("b", True, False), version("a", False, True))))
-    tags = _states(valid_tags(tags_log), cols, cut).select("id", F.inline(versions))
+    tags = _states(tags_log.where(tag_valid()), cols, past).select("id", F.inline(versions))
     differs = ~(F.col("_was") & F.col("_is")) | (F.col("_b") != F.col("_a"))
     rows = tags.join(codes, (F.col("codGrupoEc") == F.col("_g")) & differs).select(
         *status_columns(),

@@ -1,12 +1,14 @@
 """Streams equal batch: logs replayed as several files and micro-batches, stopped halfway and
 resumed from the checkpoint."""
 
+import glob
 import os
 import time
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from rows import bag, duck_for
 from tagflow.plans import establishments as E
@@ -141,27 +143,54 @@ def test_maintained_status_and_updates_resume(spark, landing, data_root, tmp_pat
     d = f"{data_root}/sf0.001"
     run_twice(spark, landing, ["estab", "tag"], lambda: joins.start_identifier_status(
         joins.both_logs(landing.stream(spark, "estab", ESTAB_LOG),
-                        landing.stream(spark, "tag", TAG_LOG)), root, ck, updates=True))
-    final = joins.read_view(spark, root, joins.STATUS_STORED).select(*STATUS_COLS)
+                        landing.stream(spark, "tag", TAG_LOG)), root, ck))
+    final = joins.current_status(spark, root)
     want = bag(S.identifier_status(spark, d).collect())
     assert bag(final.collect()) == want
-    from tagflow.streaming.snapshots import BucketedTable
-    assert len(BucketedTable(f"{root}/view", 4).versions(spark)) >= SLICES
+    assert len(glob.glob(f"{root}/view/batch=*/_SUCCESS")) >= SLICES
     # Replaying the net updates in batch order rebuilds the final table.
     counts = {}
-    for r in spark.read.parquet(f"{root}/updates").orderBy("batch").collect():
+    for r in joins.status_updates(spark, root).orderBy("batch").collect():
         k = tuple(r[c] for c in STATUS_COLS)
         counts[k] = counts.get(k, 0) + (1 if r["op"] == "insert" else -1)
     rebuilt = sorted(repr(tuple(k)) for k, n in counts.items() for _ in range(n))
     assert rebuilt == sorted(repr(tuple(r)) for r in want)
 
 
+def test_small_batches_write_little_and_replay_alike(spark, landing, data_root, tmp_path):
+    """One tag that is blocked writes its old and new rows alone, also if its micro-batch runs twice."""
+    root, ck = str(tmp_path / "root"), str(tmp_path / "ck")
+    landing.land("estab", SLICES)
+    landing.land("tag", SLICES)
+    query = lambda: joins.start_identifier_status(joins.both_logs(
+        landing.stream(spark, "estab", ESTAB_LOG), landing.stream(spark, "tag", TAG_LOG)), root, ck)
+    run_until_done(query())
+    batches = lambda: sorted(int(p.split("=")[-1]) for p in glob.glob(f"{root}/view/batch=*"))
+    before, ended = joins.current_status(spark, root).collect(), batches()[-1]
+    some = next(r["id"] for r in before if not r["bloqueado"])
+    last = I.latest_identifier(spark, f"{data_root}/sf0.001").where(F.col("id") == some)
+    blocked = last.withColumns({"seq": F.lit(2**62), "bloqueioSaldo": F.lit(True), "ts": F.current_timestamp()})
+    pq.write_table(blocked.select(TAG_LOG.names).toArrow(), f"{landing.root}/tag/part-900.parquet")
+    run_until_done(query())
+    own = [r for r in before if r["id"] == some]
+    changes = joins.status_updates(spark, root).where(F.col("batch") > ended).collect()
+    assert sorted(r["op"] for r in changes) == ["insert"] * len(own) + ["retract"] * len(own)
+    want = bag([r for r in before if r["id"] != some] + [(*r[:-1], True) for r in own])
+    assert bag(joins.current_status(spark, root).collect()) == want
+    newest = batches()[-1]
+    os.remove(f"{ck}/commits/{newest}")
+    for crc in glob.glob(f"{ck}/commits/.{newest}.crc"):
+        os.remove(crc)
+    run_until_done(query())
+    assert bag(joins.current_status(spark, root).collect()) == want
+
+
 def test_group_join_view_resume(spark, landing, data_root, tmp_path):
     root, ck = str(tmp_path / "root"), str(tmp_path / "ck")
     run_twice(spark, landing, ["estab", "tag"], lambda: joins.start_identifier_group_join(
         joins.both_logs(landing.stream(spark, "estab", ESTAB_LOG),
                         landing.stream(spark, "tag", TAG_LOG)), root, ck))
-    got = joins.read_view(spark, root, joins._nested_schema(spark)).select("id", "Identificador", "Ecs")
+    got = joins.current_group_join(spark, root)
     assert bag(got.collect()) == bag(S.identifier_group_join(spark, f"{data_root}/sf0.001").collect())
 
 
@@ -273,7 +302,7 @@ def test_wire_fed_jobs_resume(spark, landing, data_root, tmp_path):
     out3, ck3 = str(tmp_path / "status"), str(tmp_path / "ck3")
     run_twice(spark, landing, ["wire"], lambda: SW.start_status_from_wire(
         landing.stream(spark, "wire", WIRE_RECORDS), reg, out3, ck3), half=1)
-    got3 = joins.read_view(spark, f"{out3}/status", joins.STATUS_STORED).select(*STATUS_COLS)
+    got3 = joins.current_status(spark, f"{out3}/status")
     assert bag(got3.collect()) == bag(W.status_from_wire(spark, d).collect())
 
 
@@ -294,7 +323,7 @@ def test_wire_fed_jobs_start_before_any_record(spark, landing, data_root, tmp_pa
         if not os.path.exists(f"{feed}/feed"):
             return None
         changes = spark.read.parquet(f"{feed}/feed").select("partition", "offset", "op", "key", "value")
-        rows = joins.read_view(spark, f"{status}/status", joins.STATUS_STORED).select(*STATUS_COLS)
+        rows = joins.current_status(spark, f"{status}/status")
         return [bag(changes.collect()), bag(rows.collect())]
 
     try:
