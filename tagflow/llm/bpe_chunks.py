@@ -25,6 +25,8 @@ from tagflow.llm import arrays
 WINDOW, SPACING = 16, 1024
 #: Words that a worker keeps encoded, and bytes of chunks, before it starts afresh.
 KEPT_WORDS, KEPT_BYTES = 150_000, 16 << 20
+#: Bytes of the longest word that is kept: without spaces, a whole text is one word.
+LONGEST_KEPT = 100
 
 #: Token ids (little-endian, 4 bytes each) and the text that they decode to.
 Encoded = tuple[bytes, str]
@@ -48,13 +50,13 @@ class ChunkEncoder:
         self._bytes = 0
 
     def _word(self, word: bytes) -> Encoded:
-        if word not in self._words:
+        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        found = np.array(ids, "<i4").tobytes(), self._tokenizer.decode(ids, skip_special_tokens=False)
+        if len(word) <= LONGEST_KEPT:
             if len(self._words) > KEPT_WORDS:
                 self._words.clear()
-            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-            text = self._tokenizer.decode(ids, skip_special_tokens=False)
-            self._words[word] = (np.array(ids, "<i4").tobytes(), text)
-        return self._words[word]
+            self._words[word] = found
+        return found
 
     def _join(self, parts: list[Encoded]) -> Encoded:
         return b"".join([ids for ids, _ in parts]), " ".join([text for ids, text in parts if ids])

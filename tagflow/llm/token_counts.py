@@ -33,6 +33,8 @@ _PIECES = regex.compile(
 CHUNK = 1 << 16
 #: Counts of words, transitions and pairs that a worker keeps before it starts afresh.
 KEPT = 400_000
+#: Characters of the longest word whose count is kept: without spaces, a whole text is one word.
+LONGEST_KEPT = 100
 
 
 def _byte_letters() -> dict[str, int]:
@@ -122,7 +124,9 @@ class Transducer:
         return count
 
     def _word(self, word: str) -> int:
-        n = self._words[word] = sum(map(self._piece, _PIECES.findall(word)))
+        n = sum(map(self._piece, _PIECES.findall(word)))
+        if len(word) <= LONGEST_KEPT:
+            self._words[word] = n
         return n
 
     def _plain(self, text: str) -> int:

@@ -44,3 +44,16 @@ def test_ids(documents):
     rows = list(enumerate([None, "", *texts(50, 5), "Some longer text. " * 2000]))
     got = {r.doc_id: list(r.ids) for r in encode_documents(documents(rows), path).collect()}
     assert got == {i: library.encode(t or "", add_special_tokens=False).ids for i, t in rows}
+
+
+def test_long_words_are_not_kept():
+    """Texts without spaces count and encode as in the library, and leave little behind."""
+    rng = random.Random(9)
+    long = ["".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(1000)) for _ in range(40)]
+    counter, encoder = token_counts.Transducer(f"{FOLDER}/byte_bpe_50k.json"), ChunkEncoder(f"{FOLDER}/word_bpe_49k.json")
+    counts, words = Tokenizer.from_file(f"{FOLDER}/byte_bpe_50k.json"), Tokenizer.from_file(f"{FOLDER}/word_bpe_49k.json")
+    for t in long:
+        assert counter.count(t) == len(counts.encode(t, add_special_tokens=False).ids)
+        found, _ = encoder.encode(t.encode(), [])
+        assert len(found) == 4 * len(words.encode(t, add_special_tokens=False).ids)
+    assert sum(map(len, counter._words)) < 10_000 and sum(map(len, encoder._words)) < 10_000
