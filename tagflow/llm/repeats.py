@@ -32,6 +32,8 @@ _SEEN = "key long, doc long, place long, state int"
 _SEEN_AROUND = _SEEN + ", context long"
 _OPEN, _EARLIER = 1, 2
 _LOW = np.int64(0xFFFFFFFF)
+#: Bytes of text at a time: windows take many times the memory of their text.
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -134,7 +136,7 @@ def _seeds(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     """Sampled seeds, with all windows around each as its context."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(_in_order, arrays.slices(batches, "text")):
+        for batch in map(_in_order, arrays.slices(batches, "text", SLICE_BYTES)):
             values, at = w.symbols(*arrays.utf8(batch["text"]))
             h = arrays.Hashes(values)
             place = np.unique(_sampled(w, h, at)[1])
@@ -203,7 +205,7 @@ def _groups(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     """Groups of open windows: what all of them share is the key, what they cover is the context."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(_in_order, arrays.slices(batches, "text")):
+        for batch in map(_in_order, arrays.slices(batches, "text", SLICE_BYTES)):
             values, at = w.symbols(*arrays.utf8(batch["text"]))
             h, n = arrays.Hashes(values), int(at[-1])
             last = np.unique(_undecided(w, h, at, batch)[1])
@@ -222,7 +224,7 @@ def _rest(w: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     """The windows of groups that are still open, by their own hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in map(_in_order, arrays.slices(batches, "text")):
+        for batch in map(_in_order, arrays.slices(batches, "text", SLICE_BYTES)):
             values, at = w.symbols(*arrays.utf8(batch["text"]))
             h = arrays.Hashes(values)
             start, last = _undecided(w, h, at, batch)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from tagflow.llm import arrays
-from tagflow.llm.repeats import Windows, repeated_symbols, repeated_windows
+from tagflow.llm.repeats import SLICE_BYTES, Windows, repeated_symbols, repeated_windows
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -36,7 +36,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 100, id_column: str = "
     schema = StructType([found.schema["row"], *counts, StructField("kept", BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "text"):
+        for batch in arrays.slices(batches, "text", SLICE_BYTES):
             data, at = arrays.utf8(batch["text"])
             gone = repeated_symbols(w, batch, at)
             total = np.concatenate(([0], np.cumsum(gone)))
