@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tagflow.functions.binary import avro_long, big_endian
 from tagflow.plans import wire as W
 from tagflow.schemas import ESTAB_FIELDS, ESTAB_TOPIC, TAG_TOPIC
-from tagflow.sources.wire import Malformed, decode_record, decode_wire, encode_value, key_bytes
+from tagflow.sources.avro import Malformed, Schemas, read_value
+from tagflow.sources.wire import decode_wire, encode_value, key_bytes
 
 ESTAB_SCHEMA = ('{"type":"record","name":"EstabComercial","fields":[{"name":"id","type":"long"},'
                 '{"name":"CodEc","type":"long"},{"name":"tipoEC","type":"string"},'
@@ -71,13 +72,16 @@ def test_encode_matches_python(spark):
 
 
 def test_decode_record_rejects_broken_bodies():
-    fields = [("id", "long"), ("s", "string"), ("b", "boolean")]
+    fields = [{"name": "id", "type": "long"}, {"name": "s", "type": "string"}, {"name": "b", "type": "boolean"}]
+    schema = json.dumps({"type": "record", "name": "r", "fields": fields})
+    read = Schemas([{"schema_id": 1, "subject": "r-value", "version": 1, "schema": schema}]).readers("r")[1]
     good = py_long(5) + py_long(2) + b"hi" + b"\x01"
-    assert decode_record(good, fields) == {"id": 5, "s": "hi", "b": True}
-    for bad in (good[:-1], good + b"\x00", py_long(5) + py_long(2) + b"\xff\xfe" + b"\x01",
+    assert read(good, 0) == ({"id": 5, "s": "hi", "b": True}, len(good))
+    assert read_value(b"\0\0\0\0\1" + good + b"\x00", {1: read}) is None
+    for bad in (good[:-1], py_long(5) + py_long(2) + b"\xff\xfe" + b"\x01",
                 py_long(5) + py_long(2) + b"hi" + b"\x02", py_long(5) + py_long(-1)):
         with pytest.raises(Malformed):
-            decode_record(bad, fields)
+            read(bad, 0)
 
 
 def test_decode_wire_classifies(spark):
