@@ -22,6 +22,8 @@ from tagflow.session import ensure_checkpoint_dir
 
 #: Pages of a host that must share a text for it to be template, at least; they must also be more than half.
 LEAST_PAGES = 3
+#: An article with less than one in so many characters of a page is a teaser beside the text.
+SHARE = 4
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a line of text.
@@ -34,12 +36,20 @@ OUTSIDE = frozenset(
     "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg"
     " template textarea title".split()
 )
-#: Words in an element's class, id or role that say it is not main text.
+#: Words that say in an element's class, id or role that it is not main text.
 LABELS = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related"
     " replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that stand beside these in names of such elements, as in `site-nav` or `related-posts`. Others, as
+#: in `social-security`, make it the name of a subject.
+BESIDE = frozenset(
+    "area articles aside bar block bottom box button buttons card cards container content desktop fixed global group header"
+    " holder icons inline inner item items js label left link links list local main middle mobile module outer overlay"
+    " page panel post posts primary reader region right row secondary section signup site slot sticky story stories"
+    " text thread title top unit user wrap wrapper".split()
+)
 #: Elements that an open paragraph ends at.
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav"
@@ -48,6 +58,15 @@ _ENDS_PARAGRAPH = frozenset(
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+def labelled(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a class, id or role of an element, taken whole, names something other than main text."""
+    for name in " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split():
+        words = {w for w in re.split(r"[^a-z]+", name) if w}
+        if words & LABELS and words <= LABELS | BESIDE:
+            return True
+    return False
+
+
 class Node:
     """An element: its tag, whether its labels exclude it, and its parts, which are nodes and strings."""
 
@@ -85,11 +104,12 @@ class _Builder(HTMLParser):
                 break
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        labelled = bool(named) and tag not in ("html", "body", "main", "article") and not LABELS.isdisjoint(re.split(r"[^a-z]+", named))
+        # The id of a heading is made of its words.
+        aside = bool(named) and tag not in ("html", "body", "main", "article", "h1", "h2", "h3", "h4", "h5", "h6") and labelled(attrs)
         comment = tag == "article" and "comment" in named
         # The header of a page goes; that of an article has its headline.
         page_header = tag == "header" and all(x.tag not in ("article", "main") for x in self.open)
-        node = Node(tag, tag in OUTSIDE or labelled or hidden or comment or page_header)
+        node = Node(tag, tag in OUTSIDE or aside or hidden or comment or page_header)
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -152,24 +172,25 @@ def places(root: Node) -> list[tuple[int, Node]]:
     return found
 
 
-def _content(root: Node) -> Node | None:
-    """The element that markup names as the page's article, the one with most text if there are several."""
+def _outermost(root: Node, tag: str) -> list[Node]:
     found, todo = [], [root]
     while todo:
         x = todo.pop()
-        if x.tag == "article" and not x.outside:
+        if x.tag == tag and not x.outside:
             found.append(x)
         elif not x.outside:
-            todo.extend(x.elements())
-    if not found:
-        todo = [root]
-        while todo:
-            x = todo.pop()
-            if x.tag == "main" and not x.outside:
-                found.append(x)
-            elif not x.outside:
-                todo.extend(x.elements())
-    return max(reversed(found), key=lambda x: sum(map(len, blocks(x))), default=None)
+            todo.extend(reversed(x.elements()))
+    return found
+
+
+def _content(root: Node) -> list[Node]:
+    """The elements that markup names as the page's article, in page order; none if most text stands elsewhere."""
+    size = lambda nodes: sum(len(text) for x in nodes for text in blocks(x))
+    for tag in ("article", "main"):
+        found = _outermost(root, tag)
+        if found and SHARE * size(found) >= size([root]):
+            return found
+    return []
 
 
 def main_text(html: str | None, template: list[int] | None = None) -> str:
@@ -181,8 +202,8 @@ def main_text(html: str | None, template: list[int] | None = None) -> str:
         return ""
     root = parse(html)
     content = _content(root)
-    if content is not None:
-        return "\n".join(blocks(content))
+    if content:
+        return "\n".join(text for x in content for text in blocks(x))
     if template:
         known, found = set(template), places(root)
         same = [x for place, x in found if place in known]
@@ -198,7 +219,7 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             host, page, place = [], [], []
             for of, key, html in zip(*(part[c].to_pylist() for c in ("host", "key", "html"))):
                 root = parse(html)
-                if _content(root) is None:
+                if not _content(root):
                     found = [None, *{x for x, _ in places(root)}]
                     host += [of] * len(found)
                     page += [key] * len(found)
@@ -217,8 +238,8 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url).cast("string"), r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     row = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c not in (html, "text")))
     rows = pages.select(row.alias("row"), F.col(html).cast("string").alias("html"), host.alias("host"))
-    # Only pages without an article element need a wrapper. Copies of a page count once.
-    plain = rows.where(~F.col("html").rlike("(?i)<article[\\s>]")).select("host", F.xxhash64("html").alias("key"), "html")
+    # Copies of a page count once.
+    plain = rows.where("html is not null").select("host", F.xxhash64("html").alias("key"), "html")
     found = plain.mapInArrow(_places, "of string, page long, place long").distinct()
     counts = found.groupBy("of", "place").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES).checkpoint()
     pages_of = counts.where("place is null").select("of", F.col("n").alias("pages"))

@@ -23,6 +23,19 @@ def test_pages(spark):
     assert (got[10], got[11], got[12]) == ("Title\nBold text\nnext", "", "")
 
 
+def test_articles_are_kept_whole():
+    """Text in several articles, under telling ids, or outside a short teaser."""
+    text = lambda k: f"Part {k} of a long report on what the council decided about the old bridge last week."
+    page = lambda body: f"<html><body><nav>Menu</nav>{body}<footer>Imprint</footer></body></html>"
+    two = page(f"<article><p>{text(1)}</p></article><article><p>{text(2)} {text(3)}</p></article>")
+    assert main_text(two) == f"{text(1)}\n{text(2)} {text(3)}"
+    ids = page(f"<article><section id='social-security'><h2 id='related-work'>Related work</h2><p>{text(1)}</p></section>"
+               f"<div class='social-links'>Like us</div><div class='box site-nav'>Home</div><ul id='related-posts'><li>More</li></ul></article>")
+    assert main_text(ids) == f"Related work\n{text(1)}"
+    teaser = page("<article>Win a car!</article><div>" + "".join(f"<p>{text(k)}</p>" for k in range(5)) + "</div>")
+    assert main_text(teaser).split("\n")[-5:] == [text(k) for k in range(5)]
+
+
 def test_template_of_uneven_pages(spark):
     """Neither long styles, a short page nor pages that name their main part keep a host's menu in the text."""
     style = "<style>" + "p { color: red } " * 100 + "</style>"
