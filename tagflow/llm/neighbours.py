@@ -3,7 +3,8 @@
 The tree is trained on a bounded sample; every row is then put into its leaf. A query descends
 through a priority queue of tree nodes, nearest centre first, and lists the leaves it would visit.
 How many it visits is set by queries whose true neighbours are known: as many as these need to
-find the wanted share of them. Leaves are cut into blocks, so no task holds a leaf that is large.
+find the wanted share of them. A task compares a bounded part of a leaf's rows with a bounded part
+of the queries, so that neither a large leaf nor many queries make a long task.
 """
 
 from __future__ import annotations
@@ -16,11 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Vectors that the tree is trained on, and queries that set the number of visits, at most.
-SAMPLE, CALIBRATION = 20_000, 256
-#: Children of a tree node, vectors of the sample in a leaf at most, and rows in a block. Smaller
+#: Vectors that the tree is trained on: one in a hundred, but no fewer (if there are as many) and no more than these.
+SAMPLE = 20_000, 100_000
+#: Queries that set the number of visits, at most, and children of a tree node.
+CALIBRATION, BRANCHES = 256, 16
+#: Vectors of the sample in a leaf: as many as stand for `LEAF_ROWS` rows, within these bounds. Smaller
 #: leaves hardly lower the share of rows that a search compares, but send a query to many more of them.
-BRANCHES, LEAF, BLOCK = 16, 200, 4096
+LEAF, LEAF_ROWS = (20, 200), 20_000
+#: Rows and queries in a block, and blocks of each that may meet in one task.
+ROW_BLOCK, QUERY_BLOCK, ROW_BLOCKS, QUERY_BLOCKS = 4096, 1024, 8, 64
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -38,15 +43,17 @@ def _unit(x: np.ndarray) -> np.ndarray:
 class Tree:
     """Centres of a hierarchical k-means tree over unit vectors; leaves are numbered from 0."""
 
-    def __init__(self, sample: np.ndarray, seed: int = 1):
+    def __init__(self, sample: np.ndarray, leaf: int, seed: int = 1):
+        """A leaf holds `leaf` vectors of the sample at most, unless they are equal."""
         self.centres: list[np.ndarray] = []
         self.children: list[list[int]] = []  # of each node; a leaf is -1 - its number
         self.leaves = 0
+        self._leaf = leaf
         self._random = np.random.default_rng(seed)
         self._grow(sample)
 
     def _grow(self, x: np.ndarray) -> int:
-        centres, own = self._cluster(x) if len(x) > LEAF else (None, None)
+        centres, own = self._cluster(x) if len(x) > self._leaf else (None, None)
         if centres is None or len(centres) < 2:
             self.leaves += 1
             return -self.leaves
@@ -156,11 +163,14 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
         F.col(id_column).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), "_query"
     )
     by_chance = (F.xxhash64("id", F.lit(1)), F.col("id"))
+    total, asking = rows.agg(F.count("*"), F.count_if("_query")).first()
+    size = min(max(SAMPLE[0], total // 100), SAMPLE[1])
     # Rows above a hash that leaves somewhat more than the sample stay where they are.
-    share = min(1.0, 1.2 * SAMPLE / max(1, rows.count()))
+    share = min(1.0, 1.2 * size / max(1, total))
     some = F.shiftrightunsigned(F.xxhash64("vector"), 1) <= int(share * ((1 << 63) - 1024))
-    sample = _matrix(rows.select("vector").where(some).orderBy(F.xxhash64("vector")).limit(SAMPLE).toArrow()["vector"])
-    tree = Tree(_unit(sample)) if len(sample) else Tree(sample)
+    sample = _matrix(rows.select("vector").where(some).orderBy(F.xxhash64("vector")).limit(size).toArrow()["vector"])
+    leaf_size = min(max(LEAF[0], LEAF_ROWS * size // max(1, total)), LEAF[1])
+    tree = Tree(_unit(sample) if len(sample) else sample, leaf_size)
     queries = rows.where("_query").groupBy("id").agg(F.min("vector").alias("vector"))
     visits = _calibrated(rows, tree, queries.orderBy(*by_chance).limit(CALIBRATION).toArrow(), k, recall)
     shared = spark.sparkContext.broadcast(tree)
@@ -175,30 +185,47 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     sizes = {r["leaf"]: r["count"] for r in leaves.groupBy("leaf").count().collect()}  # a row for each leaf of the tree
 
     def sought(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query once for every leaf that it visits, a query at a time to keep batches small."""
+        """Each query with the leaves that it visits."""
         for batch in batches:
-            for n, q in enumerate(_unit(_matrix(batch["vector"])) if batch.num_rows else ()):
-                leaves, seen = [], 0
-                for leaf in shared.value.visits(q):
-                    if len(leaves) >= visits and seen > k:
-                        break
-                    leaves.append(leaf)
-                    seen += sizes.get(leaf, 0)
-                one = batch.take(pa.array([n] * len(leaves)))
-                yield pa.RecordBatch.from_pydict({"leaf": pa.array(leaves, pa.int64()), "id": one["id"], "vector": one["vector"]})
-
-    def blocks(frame: DataFrame, name: str, size: int, counts: Column) -> DataFrame:
-        """Rows of a leaf in blocks of about `size`, by a hash of their id."""
-        block = F.pmod(F.xxhash64("id", "vector"), F.greatest(F.lit(1), F.ceil(counts / size)).cast("long"))
-        return frame.groupBy("leaf", block.alias(f"{name}_block")).agg(
+            if batch.num_rows:
+                visited = []
+                for q in _unit(_matrix(batch["vector"])):
+                    some, seen = [], 0
+                    for leaf in shared.value.visits(q):
+                        if len(some) >= visits and seen > k:
+                            break
+                        some.append(leaf)
+                        seen += sizes.get(leaf, 0)
+                    visited.append(some)
+                yield pa.RecordBatch.from_pydict({
+                    "leaves": pa.array(visited, pa.list_(pa.int64())), "id": batch["id"], "vector": batch["vector"],
+                })
+
+    # Blocks of rows in each leaf, as one literal.
+    blocks_of = [-(-sizes.get(leaf, 0) // ROW_BLOCK) for leaf in range(tree.leaves)]
+    row_blocks = F.get(F.split(F.lit(",".join(map(str, blocks_of))), ",").cast("array<int>"), F.col("leaf").cast("int"))
+    query_blocks = max(1, -(-asking // QUERY_BLOCK))
+    row_parts = F.ceil(row_blocks / ROW_BLOCKS).cast("int")
+    query_parts = -(-query_blocks // QUERY_BLOCKS)
+    meeting = ["leaf", "row_part", "query_part"]
+
+    def blocks(frame: DataFrame, name: str) -> DataFrame:
+        """One row for each block, in the partition of those that it meets."""
+        return frame.repartition(*meeting).groupBy(*meeting, "block").agg(
             F.collect_list("id").alias(f"{name}_ids"), F.collect_list("vector").alias(f"{name}_vectors")
-        )
+        ).drop("block")
+
+    def parts(count: Column | int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count) - 1))
 
-    lookup = F.create_map(*(F.lit(int(x)) for pair in sizes.items() for x in pair)) if sizes else F.create_map(F.lit(0), F.lit(0))
-    count = F.coalesce(F.element_at(lookup, F.col("leaf").cast("int")), F.lit(1))
-    asked = queries.select("id", "vector").repartition("id").mapInArrow(sought, "leaf long, id long, vector array<double>")
+    held = leaves.withColumn("block", F.pmod(F.xxhash64("id", "vector"), row_blocks).cast("int"))
+    held = held.withColumn("row_part", F.floor(F.col("block") / ROW_BLOCKS).cast("int")).withColumn("query_part", parts(query_parts))
+    asked = queries.select("id", "vector").repartition("id").mapInArrow(sought, "leaves array<long>, id long, vector array<double>")
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int"))
+    asked = asked.withColumn("query_part", F.floor(F.col("block") / QUERY_BLOCKS).cast("int"))
+    asked = asked.withColumn("leaf", F.explode("leaves")).where(row_blocks > 0).withColumn("row_part", parts(row_parts))
     # Spark takes lists of vectors for far smaller than they are and would broadcast them.
-    pairs = blocks(leaves, "row", BLOCK, count).hint("merge").join(blocks(asked, "query", BLOCK // 4, count), "leaf")
+    pairs = blocks(held, "row").hint("merge").join(blocks(asked, "query"), meeting)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

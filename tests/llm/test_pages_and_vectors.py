@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from tagflow.llm import neighbours
 from tagflow.llm.neighbours import nearest_neighbours
 from tagflow.llm.wrappers import extract_text, main_text
 
@@ -66,3 +67,17 @@ def test_neighbours(spark):
     few = spark.createDataFrame(rows[:3], "vec_id long, embedding array<double>")
     assert nearest_neighbours(few, F.col("vec_id") == 0).count() == 2
     assert nearest_neighbours(few.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_neighbours_in_many_parts(spark, monkeypatch):
+    """Leaves and queries that are cut into many parts give each query one whole list."""
+    for name, value in {"ROW_BLOCK": 16, "QUERY_BLOCK": 4, "ROW_BLOCKS": 2, "QUERY_BLOCKS": 2, "LEAF": (20, 100)}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    x = np.random.default_rng(5).normal(size=(1500, 6))
+    x[:500] = x[0]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(rows, F.col("vec_id") % 20 == 0, recall=1.0).collect()
+    near = x @ x.T / np.outer(*[np.linalg.norm(x, axis=1)] * 2)
+    want = {(q, i) for q in range(0, 1500, 20) for i in sorted((i for i in range(1500) if i != q), key=lambda i: (-round(near[q, i], 12), i))[:5]}
+    assert len(got) == len({(r.query_id, r["rank"]) for r in got}) == len(want)
+    assert len({(r.query_id, r.vec_id) for r in got} & want) >= 0.95 * len(want)
