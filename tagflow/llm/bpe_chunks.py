@@ -10,6 +10,7 @@ joined result agree exactly with that of the whole text.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import cache
 
@@ -23,8 +24,10 @@ from tagflow.llm import arrays
 
 #: Bytes that the rolling hash sees, and one cut in so many bytes.
 WINDOW, SPACING = 16, 1024
-#: Words that a worker keeps encoded, and bytes of chunks, before it starts afresh.
-KEPT_WORDS, KEPT_BYTES = 150_000, 16 << 20
+#: Words that a worker keeps encoded: when half as many are new, those not used since the last time go.
+KEPT_WORDS = 250_000
+#: Bytes of chunks that a worker keeps encoded before it starts afresh.
+KEPT_BYTES = 16 << 20
 #: Bytes of the longest word that is kept: without spaces, a whole text is one word.
 LONGEST_KEPT = 100
 
@@ -46,15 +49,18 @@ class ChunkEncoder:
         ]:
             raise ValueError(f"{path}: words of this vocabulary do not end at spaces")
         self._words: dict[bytes, Encoded] = {}
+        self._older: dict[bytes, Encoded] = {}
         self._chunks: dict[bytes, tuple[bytes, Encoded | None, bytes]] = {}
         self._bytes = 0
 
     def _word(self, word: bytes) -> Encoded:
-        ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        found = np.array(ids, "<i4").tobytes(), self._tokenizer.decode(ids, skip_special_tokens=False)
+        found = self._older.get(word)
+        if found is None:
+            ids = self._tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}i", *ids), self._tokenizer.decode(ids, skip_special_tokens=False)
         if len(word) <= LONGEST_KEPT:
-            if len(self._words) > KEPT_WORDS:
-                self._words.clear()
+            if len(self._words) >= KEPT_WORDS // 2:
+                self._older, self._words = self._words, {}
             self._words[word] = found
         return found
 
