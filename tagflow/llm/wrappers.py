@@ -15,7 +15,7 @@ from html.parser import HTMLParser
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tagflow.llm import arrays
 from tagflow.session import ensure_checkpoint_dir
@@ -183,14 +183,17 @@ def _outermost(root: Node, tag: str) -> list[Node]:
     return found
 
 
-def _content(root: Node) -> list[Node]:
-    """The elements that markup names as the page's article, in page order; none if most text stands elsewhere."""
-    size = lambda nodes: sum(len(text) for x in nodes for text in blocks(x))
+def named_text(root: Node) -> list[str] | None:
+    """The blocks that markup names as the page's article, in page order; None if most text stands elsewhere."""
+    size = lambda found: sum(map(len, found))
+    whole = None
     for tag in ("article", "main"):
-        found = _outermost(root, tag)
-        if found and SHARE * size(found) >= size([root]):
-            return found
-    return []
+        found = [text for x in _outermost(root, tag) for text in blocks(x)]
+        if found:
+            whole = size(blocks(root)) if whole is None else whole
+            if SHARE * size(found) >= whole:
+                return found
+    return None
 
 
 def main_text(html: str | None, template: list[int] | None = None) -> str:
@@ -201,9 +204,9 @@ def main_text(html: str | None, template: list[int] | None = None) -> str:
     if not html:
         return ""
     root = parse(html)
-    content = _content(root)
-    if content:
-        return "\n".join(text for x in content for text in blocks(x))
+    named = named_text(root)
+    if named is not None:
+        return "\n".join(named)
     if template:
         known, found = set(template), places(root)
         same = [x for place, x in found if place in known]
@@ -212,23 +215,6 @@ def main_text(html: str | None, template: list[int] | None = None) -> str:
     return "\n".join(blocks(root))
 
 
-def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The places of each page that names no article, and a null place for the page itself."""
-    for batch in batches:
-        for part in arrays.slices([batch], "html"):
-            host, page, place = [], [], []
-            for of, key, html in zip(*(part[c].to_pylist() for c in ("host", "key", "html"))):
-                root = parse(html)
-                if not _content(root):
-                    found = [None, *{x for x, _ in places(root)}]
-                    host += [of] * len(found)
-                    page += [key] * len(found)
-                    place += found
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(host, pa.string()), pa.array(page, pa.int64()), pa.array(place, pa.int64())], names=["of", "page", "place"]
-            )
-
-
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """The columns of `pages` other than `html`, with `text`.
 
@@ -238,19 +224,35 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url).cast("string"), r"^[^/]*//([^/?#]*)", 1)), F.lit(""))
     row = F.struct(*(F.col(f"`{c}`") for c in pages.columns if c not in (html, "text")))
     rows = pages.select(row.alias("row"), F.col(html).cast("string").alias("html"), host.alias("host"))
-    # Copies of a page count once.
-    plain = rows.where("html is not null").select("host", F.xxhash64("html").alias("key"), "html")
-    found = plain.mapInArrow(_places, "of string, page long, place long").distinct()
+    first = StructType([
+        *rows.schema.fields, StructField("text", StringType()), StructField("places", ArrayType(LongType())), StructField("key", LongType()),
+    ])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The text of pages that name their article; of others the markup and its places."""
+        for batch in batches:
+            for part in arrays.slices([batch], "html"):
+                texts, found, left = [], [], []
+                for html in part["html"].to_pylist():
+                    root = parse(html) if html else None
+                    named = named_text(root) if html else []
+                    texts.append(None if named is None else "\n".join(named))
+                    found.append(list({x for x, _ in places(root)}) if named is None else None)
+                    left.append(html if named is None else None)
+                new = [pa.array(x, kind) for x, kind in ((left, pa.string()), (texts, pa.string()), (found, pa.list_(pa.int64())))]
+                columns = [part["row"], new[0], part["host"], *new[1:], part["key"]]
+                yield pa.RecordBatch.from_arrays(columns, names=first.names)
+
+    pages = rows.withColumn("key", F.xxhash64("html")).mapInArrow(read, first).checkpoint()
+    plain = pages.where("text is null")
+    # Copies of a page count once. A null place stands for the page itself.
+    found = plain.select(F.col("host").alias("of"), "key", F.explode(F.array_append("places", F.lit(None))).alias("place")).distinct()
     counts = found.groupBy("of", "place").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_PAGES).checkpoint()
     pages_of = counts.where("place is null").select("of", F.col("n").alias("pages"))
     # More than half of the pages have each, so a host has at most twice as many as a page has places.
     common = counts.where("place is not null").join(pages_of, "of").where("2 * n > pages")
-    wrappers = common.groupBy("of").agg(F.collect_list("place").alias("wrapper")).checkpoint()
-    if wrappers.isEmpty():
-        found = rows.withColumn("wrapper", F.lit(None).cast("array<bigint>"))
-    else:
-        found = rows.join(wrappers, F.col("host") == F.col("of"), "left")
-    found = found.select("row", "html", "wrapper")
+    wrappers = common.groupBy("of").agg(F.collect_list("place").alias("wrapper"))
+    found = plain.join(wrappers, F.col("host") == F.col("of"), "left").select("row", "html", "wrapper")
     schema = StructType([found.schema["row"], StructField("text", StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +260,7 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html") -> Data
             texts = [main_text(*x) for x in zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], names=schema.names)
 
-    return found.mapInArrow(run, schema).select("row.*", "text")
+    return pages.where("text is not null").select("row", "text").union(found.mapInArrow(run, schema)).select("row.*", "text")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

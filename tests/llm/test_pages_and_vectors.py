@@ -24,6 +24,14 @@ def test_pages(spark):
     assert (got[10], got[11], got[12]) == ("Title\nBold text\nnext", "", "")
 
 
+def test_pages_in_several_slices(spark):
+    """Long pages, with and without an article, that one record batch holds but one slice does not."""
+    body = lambda k: f"<p>Page {k} " + f"has {k} long words " * 4000
+    rows = [(k, "http://long.example/", f"<article>{body(k)}</article>" if k % 50 else body(k)) for k in range(100)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)).collect()
+    assert {r.page_id: r.text for r in got} == {k: main_text(html) for k, _, html in rows}
+
+
 def test_articles_are_kept_whole():
     """Text in several articles, under telling ids, or outside a short teaser."""
     text = lambda k: f"Part {k} of a long report on what the council decided about the old bridge last week."
