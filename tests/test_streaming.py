@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from fixtures import estab_rows, write_logs
 from rows import bag, duck_for
 from tagflow.plans import establishments as E
 from tagflow.plans import identifiers as I
@@ -127,6 +128,17 @@ def test_running_aggregates_resume(spark, landing, data_root, tmp_path, kind):
     assert bag(got.collect()) == bag(want.collect())
 
 
+def test_group_history_files_do_not_grow_with_groups(spark, tmp_path):
+    """Made-up records of 60 groups, in no more files than there are tasks."""
+    folder, out = str(tmp_path / "log"), str(tmp_path / "out")
+    write_logs(spark, folder, estab_rows([(i, i, 100 + i, 1, i) for i in range(60)]), [])
+    log = spark.readStream.schema(ESTAB_LOG).parquet(f"{folder}/estab_log.parquet")
+    run_until_done(tables.start_group_history(log, out, str(tmp_path / "ck")))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(glob.glob(f"{out}/**/*.parquet", recursive=True)) <= tasks
+    assert tables.read_group_history(spark, out).count() == 60
+
+
 @pytest.mark.parametrize("name", sorted(tables.ESTAB_VIEWS))
 def test_estab_views_resume(spark, landing, data_root, tmp_path, name):
     root, ck = str(tmp_path / "root"), str(tmp_path / "ck")
