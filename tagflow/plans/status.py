@@ -230,15 +230,25 @@ def status_changes_between(estabs_log: DataFrame, tags_log: DataFrame, cut: int)
     return status_changes_since(estabs_log, tags_log, F.col("seq") <= cut)
 
 
-def status_changes_since(estabs_log: DataFrame, tags_log: DataFrame, past: Column) -> DataFrame:
+def status_changes_since(estabs_log: DataFrame, tags_log: DataFrame, past: Column,
+                         of_tags: dict[str, Column] | None = None,
+                         of_codes: dict[str, Column] | None = None) -> DataFrame:
     """Status rows whose number of copies differs between the ``past`` records and all of them.
 
     A tag that is the same at both points meets only the business codes of its group whose
     number of establishments changed. A tag that changed meets all codes of its old group
     as it was and all codes of its new group as it is. Rows that cannot differ are never built.
+
+    Only a tag that moved to another group and is otherwise the same can give one row twice, if
+    the groups share a code. So only rows of such tags are summed up; all others leave the join
+    as they are, and no task has to hold them.
+
+    ``of_tags`` and ``of_codes`` are further columns, worked out once for each tag (from its status
+    columns) and for each code of a group instead of once for each row.
     """
-    codes = _enabled_codes(estabs_log, past)
+    codes = _enabled_codes(estabs_log, past).withColumns(of_codes or {})
     cols = ["tipoIdent", "dataAlteracao", "placa", "ativo", "bloqueioSaldo", "codGrupoEc"]
+    more = [*(of_tags or {}), *(of_codes or {})]
 
     def version(side: str, was: bool, now: bool) -> Column:
         return F.struct(*[F.col(f"{side}.{c}").alias(c) for c in cols],
@@ -246,15 +256,27 @@ def status_changes_since(estabs_log: DataFrame, tags_log: DataFrame, past: Colum
 
     versions = (F.when(F.col("b").eqNullSafe(F.col("a")), F.array(version("a", True, True)))
                 .otherwise(F.array(version("b", True, False), version("a", False, True))))
-    tags = _states(tags_log.where(tag_valid()), cols, past).select("id", F.inline(versions))
+    moved = F.col("b.codGrupoEc") != F.col("a.codGrupoEc")
+    for c in cols[:-1]:
+        moved = moved & (F.col(f"b.{c}") == F.col(f"a.{c}"))
+    tags = (_states(tags_log.where(tag_valid()), cols, past)
+            .select("id", F.coalesce(moved, F.lit(False)).alias("_moved"), F.inline(versions))
+            .withColumns({"idIdent": F.col("id"), "bloqueado": F.col("bloqueioSaldo")}))
+    if of_tags:
+        # A one-element generator keeps Spark from working them out behind the join, for each row.
+        tags = tags.withColumns(of_tags)
+        tags = tags.select(F.inline(F.array(F.struct(*tags.columns))))
     differs = ~(F.col("_was") & F.col("_is")) | (F.col("_b") != F.col("_a"))
-    rows = tags.join(codes, (F.col("codGrupoEc") == F.col("_g")) & differs).select(
-        *status_columns(),
-        F.when(F.col("_was"), F.col("_b")).otherwise(0).alias("before"),
-        F.when(F.col("_is"), F.col("_a")).otherwise(0).alias("after"))
-    return (rows.groupBy(*STATUS_COLS)
-            .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
-            .where(F.col("before") != F.col("after")))
+
+    def rows(of: DataFrame) -> DataFrame:
+        return of.join(codes, (F.col("codGrupoEc") == F.col("_g")) & differs).select(
+            *STATUS_COLS, *more,
+            F.when(F.col("_was"), F.col("_b")).otherwise(0).alias("before"),
+            F.when(F.col("_is"), F.col("_a")).otherwise(0).alias("after"))
+
+    summed = (rows(tags.where("_moved")).groupBy(*STATUS_COLS, *more)
+              .agg(F.sum("before").alias("before"), F.sum("after").alias("after")))
+    return rows(tags.where("not _moved")).unionByName(summed).where(F.col("before") != F.col("after"))
 
 
 def status_at_sql(cut: int) -> str:
