@@ -70,3 +70,11 @@ def test_status_changes_hold_no_rows_of_tags_that_stay(spark):
     got = sorted((r["id"], r["CodEc"], r["bloqueado"], r["before"], r["after"]) for r in changes.collect())
     assert got == [(7, 502, False, 1, 0), (8, 501, False, 1, 0), (8, 501, True, 0, 1)]
     assert first_branch(changes) == ["Join"]
+
+
+def test_status_updates_hold_no_rows_of_tags_that_stay(spark):
+    estabs, tags = (log.withColumn(landed.BATCH, F.when(F.col("seq") > 5, 1).otherwise(0)) for log in small_logs(spark))
+    updates = joins.signed_status(estabs, tags, 1)
+    got = sorted((r["id"], r["CodEc"], r["bloqueado"], r["change"]) for r in updates.collect())
+    assert got == [(7, 502, False, -1), (8, 501, False, -1), (8, 501, True, 1)]
+    assert first_branch(updates) == ["Join"]
