@@ -17,7 +17,8 @@ from tagflow.plans import identifiers as I
 from tagflow.plans import ingest as G
 from tagflow.plans import status as S
 from tagflow.plans import wire as W
-from tagflow.schemas import ESTAB_LOG, JSON_LINES, STATUS_COLS, TAG_LOG, WIRE_RECORDS
+from tagflow.schemas import ESTAB_LOG, JSON_LINES, STATUS_COLS, STATUS_TOPIC, TAG_LOG, WIRE_RECORDS
+from tagflow.sources.wire import encode_value, key_bytes, latest_schema_ids
 from tagflow.streaming import changes, corrections, ingest, joins, sinks, tables
 from tagflow.streaming.runner import run_until_done
 
@@ -316,6 +317,12 @@ def test_wire_fed_jobs_resume(spark, landing, data_root, tmp_path):
         landing.stream(spark, "wire", WIRE_RECORDS), reg, out3, ck3), half=1)
     got3 = joins.current_status(spark, f"{out3}/status")
     assert bag(got3.collect()) == bag(W.status_from_wire(spark, d).collect())
+    # The output records are put together from parts; nothing is encoded for each row.
+    sid = latest_schema_ids(reg, [STATUS_TOPIC])[STATUS_TOPIC]
+    want3 = got3.select(key_bytes("id"), encode_value(STATUS_TOPIC, sid))
+    records = SW.status_records(spark, f"{out3}/status")
+    assert bag(records.collect()) == bag(want3.collect())
+    assert "unhex" not in records._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_wire_fed_jobs_start_before_any_record(spark, landing, data_root, tmp_path):
