@@ -78,3 +78,11 @@ def test_status_updates_hold_no_rows_of_tags_that_stay(spark):
     got = sorted((r["id"], r["CodEc"], r["bloqueado"], r["change"]) for r in updates.collect())
     assert got == [(7, 502, False, -1), (8, 501, False, -1), (8, 501, True, 1)]
     assert first_branch(updates) == ["Join"]
+
+
+@pytest.mark.parametrize("job", [W.status_from_wire, G.status_from_json], ids=lambda f: f.__name__)
+def test_each_topic_reads_its_own_records(spark, data_root, job):
+    """Both scans pick their topic before anything is decoded."""
+    text = plan_text(job(spark, f"{data_root}/sf0.001"))
+    for topic in ("EstabComercial", "Identificador"):
+        assert f"EqualTo(topic,{topic})" in text
