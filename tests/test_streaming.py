@@ -19,7 +19,7 @@ from tagflow.plans import status as S
 from tagflow.plans import wire as W
 from tagflow.schemas import ESTAB_LOG, JSON_LINES, STATUS_COLS, STATUS_TOPIC, TAG_LOG, WIRE_RECORDS
 from tagflow.sources.wire import encode_value, key_bytes, latest_schema_ids
-from tagflow.streaming import changes, corrections, ingest, joins, sinks, tables
+from tagflow.streaming import changes, corrections, ingest, joins, landed, sinks, tables
 from tagflow.streaming.runner import run_until_done
 
 SLICES = 4
@@ -370,6 +370,19 @@ def test_keep_keys(spark):
     assert joins.keep_keys(rows, empty, "codGrupoEc").count() == 0
 
 
+def test_touched_tags_go_to_more_tasks_as_they_grow(spark):
+    """No task gets much more than its number of records; micro-batches with few leave it to Spark."""
+    tags = spark.range(3000).selectExpr("id % 1000 as id", "id % 7 as codGrupoEc", "id as seq", f"id div 2900 as {landed.BATCH}")
+    estabs = spark.createDataFrame([(1, 3, 0), (1, 4, 1)], f"id long, codGrupoEc long, {landed.BATCH} long")
+    got = joins.touched_tags(estabs, tags, 1, per_task=100)
+    sizes = got.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 20 and max(r["count"] for r in sizes) < 300
+    want = {i for i in range(3000) if i >= 2900 or i % 7 in (3, 4)}
+    want = sorted(i for i in range(3000) if i % 1000 in {j % 1000 for j in want})
+    assert sorted(r["seq"] for r in got.collect()) == want
+    assert sorted(r["seq"] for r in joins.touched_tags(estabs, tags, 1).collect()) == want
+
+
 def test_group_history_types(spark, data_root):
     kinds = dict(tables.stream_group_history(spark, f"{data_root}/sf0.001").dtypes)
     assert kinds["codGrupoEc"] == "bigint"
