@@ -11,14 +11,21 @@ from tagflow.llm import bpe_chunks, mixing, near_copies, quality_model, suffix_d
 from tagflow.session import new_run_dir
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Let Spark hand texts to Python 8 MB at a time instead of 64, as each task holds several such batches on either side."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def keep_fit_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the labelled ones, takes for junk or abuse."""
+    _small_batches(spark)
     weights = quality_model.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality_model.score_rows(docs, weights).where(F.col("bad") <= quality_model.THRESHOLD).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-copies, keep the document with the least id. Documents without an id stay."""
+    _small_batches(spark)
     groups = near_copies.group_near_copies(docs)
     first = groups.where("doc_id = class_id").select("doc_id").distinct()
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
@@ -27,6 +34,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut what an earlier text has already; a character that is cut in two goes as well, and so do texts left blank."""
+    _small_batches(spark)
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("doc_id"), *others).alias("others"))
     found = suffix_dedup.remove_repeated_bytes(packed)
@@ -52,6 +60,7 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every text, their number, and the text that they decode to."""
+    _small_batches(spark)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     found = bpe_chunks.encode_documents(docs.select("doc_id", "text"), path)
     return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")

@@ -24,6 +24,8 @@ from tagflow.llm import arrays
 
 #: Bytes that the rolling hash sees, and one cut in so many bytes.
 WINDOW, SPACING = 16, 1024
+#: Bytes of text that are cut into chunks at once.
+SLICE_BYTES = 512 << 10
 #: Words that a worker keeps encoded: when half as many are new, those not used since the last time go.
 KEPT_WORDS = 250_000
 #: Bytes of chunks that a worker keeps encoded before it starts afresh.
@@ -127,7 +129,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary).encode
-        for batch in arrays.slices(batches, "text"):
+        for batch in arrays.slices(batches, "text", SLICE_BYTES):
             data, at = arrays.utf8(batch["text"])
             cuts, raw = content_cuts(data), data.tobytes()
             of = np.searchsorted(cuts, at, "right").tolist()

@@ -22,6 +22,8 @@ SAMPLE = 12_000
 BUCKETS = 1 << 18
 #: Documents are rejected above this probability of being junk or abuse.
 THRESHOLD = 0.4
+#: Bytes of text whose features are found at once; that takes many times as much memory.
+SLICE_BYTES = 512 << 10
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _UPPER = (np.arange(256) >= 0x41) & (np.arange(256) <= 0x5A)
 _LOWER = (np.arange(256) >= 0x61) & (np.arange(256) <= 0x7A)
@@ -117,7 +119,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> np.ndarray:
     chosen = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(judged), "doc_id").select("text", "said")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.slices(batches, "text"):
+        for batch in arrays.slices(batches, "text", SLICE_BYTES):
             rows, buckets, shapes = features(*arrays.utf8(batch["text"]))
             ends = np.searchsorted(rows, np.arange(len(batch) + 1)).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(buckets.astype(np.int32)))
@@ -146,7 +148,7 @@ def score_rows(docs: DataFrame, weights: np.ndarray) -> DataFrame:
         weights = shared.value
         for batch in batches:
             # The texts stay in their rows; they are not sent a second time.
-            for part in arrays.slices([pa.RecordBatch.from_struct_array(batch["row"])], "text"):
+            for part in arrays.slices([pa.RecordBatch.from_struct_array(batch["row"])], "text", SLICE_BYTES):
                 rows, buckets, _ = features(*arrays.utf8(part["text"]))
                 score = weights[-1] + np.bincount(rows, weights[buckets], minlength=len(part))
                 yield pa.RecordBatch.from_pydict({"row": part.to_struct_array(), "bad": 1 / (1 + np.exp(-np.clip(score, -30, 30)))})

@@ -2,6 +2,9 @@
 
 import random
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
 
 rng = random.Random(11)
@@ -46,3 +49,19 @@ def test_stages(spark, tmp_dir):
 
 def test_empty(spark, tmp_dir):
     assert run(spark, tmp_dir, []) == [[]] * 5
+
+
+@pytest.mark.parametrize("stage", ["quality_classifier", "near_dedup", "suffix_dedup", "encode"])
+def test_long_texts_come_in_small_batches(spark, tmp_dir, stage):
+    """Python workers get long texts a few at a time, whatever stage a session begins with."""
+    spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_dir}/labels.parquet")
+    docs = spark.createDataFrame([(1, "a b", 3)], "doc_id long, text string, n_chars long")
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key)
+    try:
+        dict(corpus_pipeline.STAGES)[stage](spark, docs, tmp_dir)
+        texts = spark.range(0, 24, 1, 1).selectExpr("repeat('x', 1000000) as text")
+        sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sum(r.n for r in sizes) >= 24_000_000 and max(r.n for r in sizes) < 12_000_000
